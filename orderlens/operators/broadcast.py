@@ -1,0 +1,18 @@
+"""Broadcast hints guarded by a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows. Larger inputs are returned
+    unhinted, so the planner (and AQE at runtime) chooses a shuffle join.
+    """
+    probe = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if probe <= max_rows else df
