@@ -634,3 +634,60 @@ def state_priority_job(spark: SparkSession, data_dir: str, min_orders: int = 100
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality_report(Tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- end-to-end batch
+def delivery_audit_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Check the joins, build the audit master once, write six summaries and a snapshot.
+
+    The master is written and read back so that the six summaries and the
+    snapshot start from a saved table instead of re-running the joins.
+    """
+    import os
+
+    from orderlens.session import new_output_dir
+    from orderlens.sources.summaries import write_summaries
+
+    out_dir = out_dir or new_output_dir(spark, "delivery_audit")
+    tables = Tables(spark, data_dir)
+    violations = order_join_validation(tables)
+    violations.coalesce(1).write.mode("errorifexists").option("header", True).csv(os.path.join(out_dir, "join_violations"))
+    if strict:
+        enforce_join_validation(spark.read.option("header", True).schema("check_name string, violations bigint, passed boolean").csv(os.path.join(out_dir, "join_violations")))
+    O.audit_master(tables).write.mode("errorifexists").parquet(os.path.join(out_dir, "audit_master"))
+    master = spark.read.parquet(os.path.join(out_dir, "audit_master"))
+    summaries = {
+        "delivery_status_summary": status_summary(master),
+        "state_performance": state_performance(master).select(*STATE_PERFORMANCE_COLUMNS),
+        "region_performance": region_performance(master).select(*REGION_PERFORMANCE_COLUMNS),
+        "review_by_delay_bin": review_by_delay_bin(master),
+        "review_by_status": review_by_status(master),
+        "category_performance": category_performance(master, tables),
+    }
+    write_summaries(summaries, out_dir)
+    audit_snapshot(master).coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(
+        os.path.join(out_dir, "audit_snapshot")
+    )
+    return master.select(*MASTER_COLUMNS)
+
+
+def audit_summaries_load(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Row count of each saved summary, read with its declared schema."""
+    from functools import reduce
+
+    from orderlens.sources.summaries import load_summaries
+
+    loaded = load_summaries(spark, out_dir)
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("summary"), "rows") for name, df in loaded.items()]
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def audit_summaries_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the audit batch into a fresh folder, then read only what it saved."""
+    import os
+
+    from orderlens.session import new_output_dir
+
+    out_dir = new_output_dir(spark, "delivery_audit")
+    delivery_audit_batch_job(spark, data_dir, out_dir)
+    return audit_summaries_load(spark, out_dir)
