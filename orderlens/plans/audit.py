@@ -188,7 +188,7 @@ def national_figures(master: DataFrame) -> DataFrame:
         delivered.alias("delivered_orders"),
         F.try_divide(late, delivered).cast("double").alias("late_rate"),
         F.try_divide(F.count_if(st == D.SUPER_LATE), delivered).cast("double").alias("super_late_rate"),
-        F.count_if(st == D.NOT_DELIVERED).alias("not_delivered"),
+        F.nullif(F.count_if(st == D.NOT_DELIVERED), F.lit(0)).alias("not_delivered"),
         F.avg(F.when(st == D.ON_TIME, rs)).alias("on_time_score"),
         F.avg(F.when(st == D.SUPER_LATE, rs)).alias("super_late_score"),
         F.avg(F.when(st.isin(D.LATE, D.SUPER_LATE), rs)).alias("late_score"),
