@@ -69,6 +69,6 @@ def approx_state_centers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     buyers = tables("buyers", ["customer_id", "customer_state"])
-    facts = O.order_facts(tables("purchases", O.ORDER_COLS), None, buyers)
+    facts = O.order_facts(tables("purchases", O.ORDER_COLS), None, buyers, delivered_only=True)
     master = facts.withColumn("region", region_of("customer_state"))
     return approx_delay_quantiles(master)

@@ -518,9 +518,10 @@ REGION_PERFORMANCE_COLUMNS = [
 
 
 # ---------------------------------------------------------------- jobs
-def _master(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
+def _master(spark: SparkSession, data_dir: str, delivered_only: bool = True) -> tuple[Tables, DataFrame]:
+    """Tables and the audit master; reports over delivered orders only filter at the scan."""
     tables = Tables(spark, data_dir)
-    return tables, O.audit_master(tables)
+    return tables, O.audit_master(tables, delivered_only)
 
 
 def order_review_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,7 +544,7 @@ def status_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_delivery_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return national_delivery_stats(O.order_facts(tables("purchases", O.ORDER_COLS), None, None))
+    return national_delivery_stats(O.order_facts(tables("purchases", O.ORDER_COLS), None, None, delivered_only=True))
 
 
 def state_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -572,7 +573,7 @@ def promise_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_figures_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return national_figures(_master(spark, data_dir)[1])
+    return national_figures(_master(spark, data_dir, delivered_only=False)[1])
 
 
 def state_centers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,7 +585,7 @@ def states_above_national_job(spark: SparkSession, data_dir: str, region: str |
 
 
 def audit_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_snapshot(_master(spark, data_dir)[1])
+    return audit_snapshot(_master(spark, data_dir, delivered_only=False)[1])
 
 
 def enriched_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,8 @@ def repeat_customer_rate(buyers: DataFrame) -> DataFrame:
 
 def _delivered_reviewed(tables: Tables) -> DataFrame:
     reviews = O.collapse_reviews(tables("order_reviews")).select("order_id", "review_score")
-    facts = O.order_facts(tables("purchases", O.ORDER_COLS), reviews, None)
-    return facts.where(F.col("delivered") & F.col("review_score").isNotNull())
+    facts = O.order_facts(tables("purchases", O.ORDER_COLS), reviews, None, delivered_only=True)
+    return facts.where(F.col("review_score").isNotNull())
 
 
 def weak_review_split(tables: Tables) -> DataFrame:
@@ -120,8 +120,8 @@ def weak_review_split(tables: Tables) -> DataFrame:
 
 
 def stage_breakdown(tables: Tables) -> DataFrame:
-    facts = O.order_facts(tables("purchases", O.ORDER_COLS), None, None)
-    staged = facts.where(F.col("delivered") & F.col(D.CARRIER).isNotNull())
+    facts = O.order_facts(tables("purchases", O.ORDER_COLS), None, None, delivered_only=True)
+    staged = facts.where(F.col(D.CARRIER).isNotNull())
     is_late = (F.col("days_difference") < 0).alias("is_late")
     return staged.groupBy(is_late).agg(
         F.count(F.lit(1)).alias("orders"),

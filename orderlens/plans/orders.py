@@ -43,13 +43,21 @@ def collapse_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(purchases: DataFrame, reviews_by_order: DataFrame | None, buyers: DataFrame | None) -> DataFrame:
+def order_facts(
+    purchases: DataFrame, reviews_by_order: DataFrame | None, buyers: DataFrame | None, delivered_only: bool = False
+) -> DataFrame:
     """Distinct orders with delivery timing, optional per-order review and buyer.
 
     The review summary joins first: both sides are already hash-partitioned by
-    order_id, so that join adds no shuffle of the order table.
+    order_id, so that join adds no shuffle of the order table. With
+    ``delivered_only`` the delivered predicate is applied before deduplication
+    (repeated rows are exact copies, so the result is the same) and reaches the
+    Parquet scan as a pushed filter.
     """
-    df = distinct_orders(purchases.select(*ORDER_COLS))
+    raw = purchases.select(*ORDER_COLS)
+    if delivered_only:
+        raw = raw.where(D.is_delivered())
+    df = distinct_orders(raw)
     if reviews_by_order is not None:
         df = df.join(reviews_by_order, "order_id", "left")
     if buyers is not None:
@@ -66,11 +74,15 @@ def order_facts(purchases: DataFrame, reviews_by_order: DataFrame | None, buyers
     )
 
 
-def audit_master(tables: Tables) -> DataFrame:
-    """One audited row per order: buyer state, region, review, delay and status."""
+def audit_master(tables: Tables, delivered_only: bool = False) -> DataFrame:
+    """One audited row per order: buyer state, region, review, delay and status.
+
+    ``delivered_only`` builds it for delivered orders alone (for reports that
+    never look at the others), filtering at the scan.
+    """
     reviews = collapse_reviews(tables("order_reviews"))
     buyers = tables("buyers", ["customer_id", "customer_state"])
-    facts = order_facts(tables("purchases", ORDER_COLS), reviews.drop("last_review_date"), buyers)
+    facts = order_facts(tables("purchases", ORDER_COLS), reviews.drop("last_review_date"), buyers, delivered_only)
     return facts.select(
         "order_id",
         "customer_id",

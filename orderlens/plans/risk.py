@@ -29,7 +29,7 @@ FEATURES = [f"is_{r}" for r in INDICATOR_REGIONS] + ["promised_lead_days"]
 
 def risk_features(tables: Tables, train_end: str = TRAIN_END, test_end: str = TEST_END) -> DataFrame:
     buyers = tables("buyers", ["customer_id", "customer_state"])
-    facts = O.order_facts(tables("purchases", O.ORDER_COLS), None, buyers).where(F.col("delivered"))
+    facts = O.order_facts(tables("purchases", O.ORDER_COLS), None, buyers, delivered_only=True)
     ts = F.col(D.PURCHASE)
     split = F.when(ts < F.lit(train_end).cast("timestamp_ntz"), F.lit("train")).when(
         ts < F.lit(test_end).cast("timestamp_ntz"), F.lit("test")
