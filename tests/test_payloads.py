@@ -1,4 +1,7 @@
-"""Payload validation and payment body equality on hand-made bodies."""
+"""Payload validation and payment body equality on hand-made bodies.
+
+All request bodies below are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 
