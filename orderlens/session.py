@@ -8,6 +8,7 @@ Only when that setting is absent (a laptop or a test) do we create one ourselves
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -32,22 +33,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and saved outputs.
+    """The shared folder for lineage cuts and saved outputs, as Spark addresses it.
 
-    Read from ``spark.checkpoint.dir``; when unset (local runs), make a fresh
-    private folder and register it so later calls agree.
+    Read from ``spark.checkpoint.dir``. When that is unset, a local session gets a fresh
+    private folder, registered so that later calls agree; on a cluster each machine would
+    see a different folder, so the setting is required there.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         sc = spark.sparkContext
         current = sc.getCheckpointDir()
         if not current:
-            current = tempfile.mkdtemp(prefix="orderlens-")
-            sc.setCheckpointDir(current)
-            current = sc.getCheckpointDir() or current
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+            current = sc.getCheckpointDir()
         spark.conf.set(CHECKPOINT_CONF, current)
-    if current.startswith("file:"):
-        current = current[len("file:"):]
     return current
 
 
