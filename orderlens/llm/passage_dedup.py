@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.storage import read_table, saved
 from orderlens.llm.suffix_automaton import SuffixAutomaton
-from orderlens.llm.words import Words, mix, split_words, windows
+from orderlens.llm.words import IS_SPACE, Words, mix, split_words, windows
 
 WINDOW = 13
 ANCHOR = 5
@@ -141,6 +141,23 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     return found.drop("words").join(firsts, ["anchor", "reading"]).select("doc_id", "start", bits.alias("bits")).where("bits <> 0")
 
 
+def join_kept(words: Words, keep: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Each text's kept words, joined by single spaces, and how many they are."""
+    total = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    kept = np.flatnonzero(keep)
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.start[kept]] = 1
+    np.subtract.at(edges, words.end[kept], 1)
+    inner = np.ones(len(kept), bool)
+    inner[total[1:][np.diff(total) > 0] - 1] = False
+    chosen = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    chosen[words.end[kept[inner]]] = True
+    out = np.where(IS_SPACE[words.data], np.uint8(32), words.data)[chosen]
+    ends = np.concatenate([[0], np.cumsum(chosen)])[np.append(words.start, len(words.data))[words.first]]
+    offsets = pa.py_buffer(ends.astype(np.int64))
+    return pa.LargeStringArray.from_buffers(len(ends) - 1, offsets, pa.py_buffer(out)).cast(pa.string()), np.diff(total)
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove each word in a window that also starts in a document with a smaller doc_id.
 
@@ -157,26 +174,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, words in split_words(batch["text"]):
-                texts, counts, removed = [], [], []
-                data = words.data.tobytes()
-                for i, (first, end) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-                    keep = np.ones(end - first, bool)
+                keep = np.ones(len(words.start), bool)
+                bounds = words.first.tolist()
+                for i, first in enumerate(bounds[:-1]):
                     if batch["starts"][low + i].is_valid:
                         bits = batch["bits"][low + i].values.to_numpy()
-                        starts = batch["starts"][low + i].values.to_numpy()
+                        starts = batch["starts"][low + i].values.to_numpy() + first
                         for k in range(int(bits.max()).bit_length()):
                             for at in starts[(bits >> k) & 1 == 1].tolist():
-                                keep[at + k : at + k + window] = False
-                    own = zip(words.start[first:end][keep].tolist(), words.end[first:end][keep].tolist())
-                    texts.append(b" ".join([data[a:b] for a, b in own]))
-                    counts.append(len(keep))
-                    removed.append(int(len(keep) - keep.sum()))
+                                keep[at + k : min(at + k + window, bounds[i + 1])] = False
+                texts, left = join_kept(words, keep)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].slice(low, len(texts)),
-                        "text": pa.array(texts, pa.binary()).cast(pa.string()),
-                        "n_words": pa.array(counts, pa.int64()),
-                        "n_removed": pa.array(removed, pa.int64()),
+                        "text": texts,
+                        "n_words": pa.array(np.diff(words.first)),
+                        "n_removed": pa.array(np.diff(words.first) - left),
                     }
                 )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import new_output_dir
@@ -19,4 +21,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, f"llm/{label}")
     df.write.parquet(path)
+    release_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so when the driver's JVM collects the plans that own them, which by itself may
+    take half an hour, while a chain of steps fills the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
