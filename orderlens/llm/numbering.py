@@ -21,12 +21,12 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], out: str, ro
     before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*groups, "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     inside = Window.partitionBy(*keys, "_cell").orderBy(*order)
-    numbered = placed.withColumn("_row", F.row_number().over(inside))
+    numbered = placed.withColumn("_in_cell", F.row_number().over(inside))
     same = F.col("n._cell") == F.col("o._cell")
     for g in groups:
         same = same & F.col(f"n.{g}").eqNullSafe(F.col(f"o.{g}"))
     return (
         numbered.alias("n")
         .join(offsets.alias("o"), same, "left")
-        .select(*[F.col(f"n.{c}") for c in df.columns], (F.col("o._before") + F.col("n._row") - 1).alias(out))
+        .select(*[F.col(f"n.{c}") for c in df.columns], (F.col("o._before") + F.col("n._in_cell") - 1).alias(out))
     )
