@@ -20,8 +20,8 @@ from orderlens.llm.storage import read_table
 from orderlens.llm.words import mix, split_words
 
 #: Labelled documents to learn from, at most, of either label.
-TRAIN_TOXIC = 2000
-TRAIN_CLEAN = 4000
+TRAIN_TOXIC = 1000
+TRAIN_CLEAN = 1500
 THRESHOLD = 0.7
 #: Prefix lengths in bytes that are features beside the whole word.
 PREFIXES = (4, 5, 6)
@@ -98,9 +98,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def toxic_features(hashes: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features of one kind that occur in toxic documents far beyond chance."""
-    pairs = np.unique(np.stack([hashes, doc.astype(np.uint64)]), axis=1)
-    features, at = np.unique(pairs[0], return_inverse=True)
-    hit = toxic[pairs[1].astype(np.int64)]
+    _, once = np.unique(mix(hashes + mix(doc.astype(np.uint64))), return_index=True)
+    features, at = np.unique(hashes[once], return_inverse=True)
+    hit = toxic[doc[once]]
     a, n = np.bincount(at, hit, len(features)), np.bincount(at, minlength=len(features))
     rate = toxic.mean()
     share = np.clip(a / n, 1e-12, 1 - 1e-12)
