@@ -64,7 +64,7 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 def odd_sketch(least: np.ndarray) -> np.ndarray:
     """Parity bitmap: each sample flips the bit that its value hashes to."""
     bits = np.bincount((mix(least ^ SALTS) >> np.uint64(56)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
 def set_key(shingles: np.ndarray) -> bytes:
@@ -87,7 +87,7 @@ def signatures(docs: DataFrame, size: int, bands: int) -> DataFrame:
                 for k in range(BAND_ROWS):
                     value = mix(value ^ banded[:, k]) + np.uint64(k)
                 rows.append(value.view(np.int64))
-                sketches.append(odd_sketch(least))
+                sketches.append(odd_sketch(least).view(np.int64))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -188,6 +188,7 @@ def links_between_components(classes: DataFrame, members: DataFrame, labels: Dat
         node, own_block = (table[c].to_numpy() for c in ("node", "own"))
         label = table["component"].to_numpy().copy()
         bands, sketch = (np.array(table[c].to_pylist(), np.int64) for c in ("bands", "sketch"))
+        sketch = sketch.view(np.uint64)  # bits of negative numbers would count by absolute value
         sets_of = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].chunk(0)]
         size = np.array([len(s) for s in sets_of])
         found = []

@@ -170,9 +170,9 @@ def fit(texts: list[str | None], labels: list[int], toxic_share: float) -> Toxic
         slopes[0][-1] = 0
         for i, slope in enumerate(slopes):
             squares[i] = squares[i] + slope**2
-        weights += 0.5 * slopes[0] / np.sqrt(squares[0])
-        bias += 0.5 * slopes[1] / np.sqrt(squares[1])
-        moves = moves + 0.5 * slopes[2] / np.sqrt(squares[2])
+        weights += slopes[0] / np.sqrt(squares[0])
+        bias += slopes[1] / np.sqrt(squares[1])
+        moves = moves + slopes[2] / np.sqrt(squares[2])
     kept = np.abs(weights[:-1]) > 0.05
     model = ToxicityModel(features[kept], weights[:-1][kept], bias, moves, np.array([1.0, 0.0]))
     evidence = document_evidence(*marginals(model, hashes, first)[1:])
