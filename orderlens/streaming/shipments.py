@@ -54,26 +54,33 @@ def upsert_shipments(spark: SparkSession, shipments: DataFrame, events: DataFram
     """Apply new patches from ``events`` to the table in ``state_dir``; return the current table."""
     versions = try_read(spark, "parquet", os.path.join(state_dir, VERSIONS))
     applied = try_read(spark, "parquet", os.path.join(state_dir, APPLIED))
-    if versions is None:
-        state, version = _initial_state(shipments), 0
-    else:
-        version = versions.agg(F.max("version")).first()[0]
-        state = versions.where(F.col("version") == version).drop("version")
+    state, version = _initial_state(shipments), 1
+    if versions is not None:
+        version = versions.agg(F.max("version")).first()[0] + 1
+    if applied is not None:
+        complete = applied.agg(F.max("version")).first()[0]
+        old = versions.where(F.col("version") == complete).drop("version")
+        state = old.unionByName(state.join(old, "shipment_id", "left_anti"))
     patches = shipment_patches(events)
     if applied is not None:
         patches = patches.join(applied, "event_id", "left_anti")
     known = state.select("shipment_id")
     accepted = patches.join(known, "shipment_id", "left_semi")
     rejected = patches.join(known, "shipment_id", "left_anti")
-    new_state = merge_patches(state, accepted).withColumn("version", F.lit(version + 1))
-    # Rejects and the state are written before the applied log: a crash in between
-    # leaves the patches unlogged, and the next run redoes them from the previous version.
-    rejected.select("event_id", "ts", "shipment_id", *TRACKED_FIELDS).write.mode("append").parquet(
-        os.path.join(state_dir, REJECTS, f"version={version + 1}")
-    )
-    new_state.write.mode("append").partitionBy("version").parquet(os.path.join(state_dir, VERSIONS))
-    accepted.select("event_id").unionByName(rejected.select("event_id")).write.mode("append").parquet(
-        os.path.join(state_dir, APPLIED)
+    # The log of applied patches comes last and completes the version. A run that stops
+    # earlier leaves a version that nobody reads; the next run starts from the one before.
+    rejected.select("event_id", "ts", "shipment_id", *TRACKED_FIELDS).write.parquet(
+        os.path.join(state_dir, REJECTS, f"version={version}")
     )
-    saved = spark.read.parquet(os.path.join(state_dir, VERSIONS)).where(F.col("version") == version + 1).drop("version")
+    merge_patches(state, accepted).write.parquet(os.path.join(state_dir, VERSIONS, f"version={version}"))
+    done = accepted.select("event_id").unionByName(rejected.select("event_id"))
+    marker = spark.range(1).select(F.lit(None).cast("long").alias("event_id"))  # a run without patches counts too
+    done.unionByName(marker).write.parquet(os.path.join(state_dir, APPLIED, f"version={version}"))
+    saved = spark.read.parquet(os.path.join(state_dir, VERSIONS)).where(F.col("version") == version).drop("version")
     return current_view(saved)
+
+
+def rejected_patches(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Patches to unknown shipments, from complete runs only."""
+    complete = spark.read.parquet(os.path.join(state_dir, APPLIED)).select("version").distinct()
+    return spark.read.parquet(os.path.join(state_dir, REJECTS)).join(complete, "version", "left_semi").drop("version")
