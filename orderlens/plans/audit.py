@@ -453,6 +453,13 @@ def order_join_validation(tables: Tables) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
+def review_join_validation(tables: Tables) -> DataFrame:
+    """Check that the review summary has one row per order, as its join to orders needs."""
+    summary = O.collapse_reviews(tables("order_reviews"))
+    repeated = summary.groupBy("order_id").count().where("count > 1").agg(F.count(F.lit(1)).alias("violations"))
+    return repeated.select(F.lit("review_order_repeated").alias("check_name"), "violations", (F.col("violations") == 0).alias("passed"))
+
+
 def enforce_join_validation(violations: DataFrame) -> None:
     """Raise when any check fails; the violations table is tiny (four rows)."""
     failed = [r["check_name"] for r in violations.where(~F.col("passed")).select("check_name").collect()]
@@ -528,8 +535,12 @@ def order_review_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_review_summary(Tables(spark, data_dir)("order_reviews"))
 
 
-def order_join_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_join_validation(Tables(spark, data_dir))
+def order_join_validation_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The join checks; with ``strict``, an error that names every check that fails."""
+    violations = order_join_validation(Tables(spark, data_dir))
+    if strict:
+        enforce_join_validation(violations)
+    return violations
 
 
 def key_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -651,7 +662,7 @@ def delivery_audit_batch_job(spark: SparkSession, data_dir: str, out_dir: str |
 
     out_dir = out_dir or new_output_dir(spark, "delivery_audit")
     tables = Tables(spark, data_dir)
-    violations = order_join_validation(tables)
+    violations = order_join_validation(tables).unionByName(review_join_validation(tables))
     violations.coalesce(1).write.mode("errorifexists").option("header", True).csv(os.path.join(out_dir, "join_violations"))
     if strict:
         enforce_join_validation(spark.read.option("header", True).schema("check_name string, violations bigint, passed boolean").csv(os.path.join(out_dir, "join_violations")))

@@ -211,15 +211,6 @@ def build_commerce_frame(spark: SparkSession, data_dir: str, out_dir: str | None
     return out_dir, load_saved_commerce(spark, out_dir).frame
 
 
-def commerce_frame_or_saved(spark: SparkSession, data_dir: str | None, saved_dir: str | None) -> DataFrame:
-    """The frame from raw tables when they exist, else from a saved copy."""
-    if data_dir and try_read(spark, "parquet", os.path.join(data_dir, "purchases.parquet")) is not None:
-        return O.commerce_frame(Tables(spark, data_dir)).select(*FRAME_COLUMNS)
-    if saved_dir is None:
-        raise FileNotFoundError("no raw order tables and no saved commerce frame")
-    return load_saved_commerce(spark, saved_dir).frame
-
-
 # ---------------------------------------------------------------- jobs
 def order_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = O.distinct_lines(Tables(spark, data_dir)("order_lines", ["order_id", "order_item_id", "price"]))
@@ -266,5 +257,10 @@ def top_categories_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFr
     return top_categories(Tables(spark, data_dir), k)
 
 
-def commerce_frame_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def commerce_frame_build_job(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
+    """Build and save the order frame; without raw tables, read the one in ``saved_dir``."""
+    if try_read(spark, "parquet", os.path.join(data_dir, "purchases.parquet")) is None:
+        if saved_dir is None:
+            raise FileNotFoundError("no raw order tables and no saved commerce frame")
+        return load_saved_commerce(spark, saved_dir).frame
     return build_commerce_frame(spark, data_dir)[1]

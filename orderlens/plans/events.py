@@ -342,7 +342,7 @@ def shipment_patches(events: DataFrame) -> DataFrame:
     v = J.parse(F.col("body"))
     patches = events.where(
         (F.col("method") == "PATCH") & F.col("route").startswith("/track/") & (F.col("status") == 200)
-    ).select("event_id", "ts", F.substring(F.col("route"), len("/track/") + 1, 1 << 20).alias("shipment_id"), v.alias("v"))
+    ).select("event_id", "ts", F.substr(F.col("route"), F.lit(len("/track/") + 1)).alias("shipment_id"), v.alias("v"))
     patches = patches.where(J.is_object(F.col("v")))
     cols = []
     for name in TRACKED_FIELDS:
@@ -352,34 +352,11 @@ def shipment_patches(events: DataFrame) -> DataFrame:
     return patches.select("event_id", "ts", "shipment_id", *cols)
 
 
-def apply_shipment_patches(shipments: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(current state per shipment, rejected patches to unknown ids).
-
-    Each field takes the value of its latest patch by (ts, event_id) that
-    carries it; one grouped pass of per-field maxima, no ordering of patches.
-    """
-    known = shipments.select("shipment_id")
-    accepted = patches.join(known, "shipment_id", "left_semi")
-    rejected = patches.join(known, "shipment_id", "left_anti")
-    aggs = [F.count(F.lit(1)).alias("patches_applied"), F.max("ts").alias("updated_at")]
-    for name in TRACKED_FIELDS:
-        aggs.append(F.max(F.when(F.col(f"has_{name}"), F.struct("ts", "event_id", F.col(name).alias("v")))).alias(f"_{name}"))
-    latest = accepted.groupBy("shipment_id").agg(*aggs)
-    state = shipments.join(latest, "shipment_id", "left").select(
-        "shipment_id",
-        *[
-            F.when(F.col(f"_{n}").isNotNull(), F.col(f"_{n}.v")).otherwise(F.col(n)).alias(n)
-            for n in TRACKED_FIELDS
-        ],
-        "updated_at",
-        F.coalesce(F.col("patches_applied"), F.lit(0)).cast("bigint").alias("patches_applied"),
-    )
-    return state, rejected
-
-
 # ---------------------------------------------------------------- jobs
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_events(Tables(spark, data_dir)("api_requests"))
+def _events(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """Distinct events. Copies are equal, so ``only`` filters them at the scan, before the shuffle."""
+    requests = Tables(spark, data_dir)("api_requests")
+    return distinct_events(requests if only is None else requests.where(only))
 
 
 def request_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +364,7 @@ def request_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_validation(_events(spark, data_dir))
+    return payload_validation(_events(spark, data_dir, (F.col("method") == "POST") & F.col("route").isin(list(REQUIRED_FIELDS))))
 
 
 def request_rates_job(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
@@ -399,19 +376,19 @@ def error_rate_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_down_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return service_down_alerts(_events(spark, data_dir))
+    return service_down_alerts(_events(spark, data_dir, (F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)))
 
 
 def scrape_gap_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scrape_gap_alerts(_events(spark, data_dir))
+    return scrape_gap_alerts(_events(spark, data_dir, (F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)))
 
 
 def service_uptime_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return service_uptime(_events(spark, data_dir))
+    return service_uptime(_events(spark, data_dir, (F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)))
 
 
 def error_logs_job(spark: SparkSession, data_dir: str, service: str | None = None) -> DataFrame:
-    return error_logs(_events(spark, data_dir), service)
+    return error_logs(_events(spark, data_dir, F.col("log_line").isNotNull()), service)
 
 
 def deduplicated_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,4 +415,4 @@ def shipment_tracking_upsert_job(spark: SparkSession, data_dir: str, state_dir:
 
     tables = Tables(spark, data_dir)
     state_dir = state_dir or new_output_dir(spark, "shipments")
-    return upsert_shipments(spark, tables("shipments"), _events(spark, data_dir), os.path.join(state_dir, "state"))
+    return upsert_shipments(spark, tables("shipments"), _events(spark, data_dir, F.col("method") == "PATCH"), os.path.join(state_dir, "state"))

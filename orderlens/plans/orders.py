@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import delivery as D
 from orderlens.functions.regions import OTHER_REGION, region_of
-from orderlens.operators.broadcast import broadcast_if_small
 from orderlens.operators.dedupe import distinct_by_key
 from orderlens.operators.topk import first_per_group
 from orderlens.sources.tables import Tables
@@ -106,11 +105,10 @@ def delivered_orders(master: DataFrame) -> DataFrame:
 def category_lookup(tables: Tables) -> DataFrame:
     """product_id -> English category; 'unknown' when the slug or translation is missing.
 
-    The translation table is a fixed-size dimension and is broadcast after a
-    size check; the product master grows with the data and is left to the planner.
+    Spark broadcasts the small translation table by itself.
     """
     products = tables("catalog_products", ["product_id", "product_category_name"])
-    names = broadcast_if_small(tables("category_names"))
+    names = tables("category_names")
     return products.join(names, "product_category_name", "left").select(
         "product_id", F.col("product_category_name_english").alias("category_english")
     )

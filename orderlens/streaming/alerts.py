@@ -13,6 +13,9 @@ from __future__ import annotations
 
 import os
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +66,9 @@ def _emit(spark: SparkSession, out_dir: str, batch_id: int, watermark) -> None:
     feed = alert_feed(events, watermark)
     emitted = read_table(spark, out_dir, "alerts", batch_id)
     if emitted is not None:
-        feed = feed.join(emitted.select(*FEED_KEY), FEED_KEY, "left_anti")
+        # Alerts of a whole service have no instance, so keys are compared with nulls equal.
+        same = reduce(and_, [feed[c].eqNullSafe(F.col(f"old.{c}")) for c in FEED_KEY])
+        feed = feed.join(emitted.select(*FEED_KEY).alias("old"), same, "left_anti")
     write_batch(feed, out_dir, "alerts", batch_id)
 
 

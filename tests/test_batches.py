@@ -6,11 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import approx, audit, events, nutrition
+from orderlens.plans import approx, audit, commerce, events, nutrition
 from orderlens.session import new_output_dir
 from orderlens.sources.summaries import MissingSummariesError, load_summaries
 from orderlens.sources.tables import Tables
-from orderlens.streaming.shipments import upsert_shipments
+from orderlens.streaming.shipments import rejected_patches, upsert_shipments
 
 
 def test_audit_batch_writes_summaries_with_report_counts(spark, sf0001):
@@ -127,3 +127,46 @@ def test_error_logs_levels(spark):
     df = spark.createDataFrame(rows, "event_id long, log_line string").withColumn("ts", F.current_timestamp())
     assert sorted(r.event_id for r in events.error_logs(df).collect()) == [1, 2]
     assert [r.event_id for r in events.error_logs(df, "b").collect()] == [2]
+
+
+def test_shipment_upsert_after_an_unfinished_run(spark, monkeypatch):
+    """The state is written but its log isn't: the next run counts the patch once."""
+    from pyspark.sql import DataFrameWriter
+
+    t = dt.datetime(2018, 10, 1)
+    columns = "shipment_id string, status string, location string, seeded_at timestamp"
+    ships = spark.createDataFrame([("PKG-1", "created", None, t)], columns)
+    body = '{"status": "in_transit"}'
+    log = spark.createDataFrame(
+        [(1, t, "/track/PKG-1", body, "PATCH", 200), (2, t, "/track/PKG-9", body, "PATCH", 200)],
+        "event_id long, ts timestamp, route string, body string, method string, status int",
+    )
+    state_dir = os.path.join(new_output_dir(spark, "test_unfinished"), "state")
+    write = DataFrameWriter.parquet
+
+    def stop_at_log(self, path, *args, **kwargs):
+        if "applied" in path:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_log)
+    with pytest.raises(RuntimeError):
+        upsert_shipments(spark, ships, log, state_dir)
+    monkeypatch.undo()
+    added = ships.union(spark.createDataFrame([("PKG-2", "created", "A", t)], columns))
+    got = {r.shipment_id: r for r in upsert_shipments(spark, added, log, state_dir).collect()}
+    assert got["PKG-1"].patches_applied == 1 and got["PKG-2"].location == "A"
+    assert [r.event_id for r in rejected_patches(spark, state_dir).collect()] == [2]
+
+
+def test_saved_frame_replaces_missing_tables(spark, sf0001, tmp_path):
+    saved_dir, frame = commerce.build_commerce_frame(spark, sf0001)
+    assert commerce.commerce_frame_build_job(spark, str(tmp_path), saved_dir).count() == frame.count()
+    with pytest.raises(FileNotFoundError):
+        commerce.commerce_frame_build_job(spark, str(tmp_path))
+
+
+def test_strict_join_validation_names_the_failed_check(spark):
+    row = spark.createDataFrame([("null_state", 2, False), ("order_id_repeated", 0, True)], "check_name string, violations long, passed boolean")
+    with pytest.raises(audit.JoinValidationError, match="null_state"):
+        audit.enforce_join_validation(row)
