@@ -52,12 +52,8 @@ def alert_feed(events: DataFrame, watermark=None) -> DataFrame:
         rate = rate.where(F.col("ends_at") <= wm)
         gaps = gaps.where(F.col("ends_at") < wm)
         healthy = health_checks(events).where(F.col("status") == 200).where(F.col("ts") < wm)
-        closed = down.alias("d").join(
-            healthy.alias("h"),
-            (F.col("d.service") == F.col("h.service")) & (F.col("d.instance") == F.col("h.instance")) & (F.col("h.ts") > F.col("d.ends_at")),
-            "left_semi",
-        )
-        down = closed
+        last_healthy = healthy.groupBy("service", "instance").agg(F.max("ts").alias("healthy_at"))
+        down = down.join(last_healthy, ["service", "instance"]).where("healthy_at > ends_at").drop("healthy_at")
     return rate.unionByName(down).unionByName(gaps).select(*FEED_COLS)
 
 

@@ -51,24 +51,31 @@ def read_table(spark: SparkSession, out_dir: str, table: str, before_batch: int
 
 
 def latest_version(spark: SparkSession, out_dir: str, table: str, before_batch: int) -> DataFrame | None:
-    """The newest version of a state table written by an earlier batch."""
-    df = read_table(spark, out_dir, table, before_batch)
-    if df is None:
-        return None
-    last = df.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    """A state table as the last complete earlier batch left it, with or without rows.
+
+    Every batch writes its ``progress`` row last, so that row names the version to read. The
+    newest rows would not: a table that a batch left empty has none.
+    """
+    done = read_table(spark, out_dir, "progress", before_batch)
+    last = None if done is None else done.agg(F.max("batch_id")).first()[0]
+    df = None if last is None else read_table(spark, out_dir, table)
+    return None if df is None else df.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def mark_late(batch: DataFrame, previous_max_ts, delay_seconds: int) -> DataFrame:
     """Flags rows whose ts is older than the largest ts seen so far minus ``delay``.
 
-    Rows are taken in arrival order (received_at, event_id); the running maximum
-    covers earlier batches (``previous_max_ts``) and earlier rows of this one.
-    A micro-batch is bounded by files-per-trigger, so its ordered scan is small.
+    Rows are taken in arrival order (received_at, event_id); the running maximum covers
+    earlier batches (``previous_max_ts``) and earlier rows of this one. Rows are ordered
+    within their minute of arrival, and only one row per minute carries the maximum on, so
+    a large batch is spread over many tasks.
     """
-    running = F.max("ts").over(Window.orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = running if previous_max_ts is None else F.greatest(running, F.lit(previous_max_ts).cast("timestamp"))
-    limit = F.timestamp_micros(F.unix_micros(seen) - F.lit(delay_seconds * 1_000_000))
-    return batch.withColumn("late", F.col("ts") < limit).withColumn("_seen_max", seen)
+    tagged = batch.withColumn("_minute", F.date_trunc("minute", "received_at"))
+    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = tagged.groupBy("_minute").agg(F.max("ts").alias("_top"))
+    minutes = minutes.select(F.col("_minute").alias("_m"), F.max("_top").over(earlier).alias("_before"))
+    within = Window.partitionBy("_minute").orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = F.greatest(F.max("ts").over(within), F.col("_before"), F.lit(previous_max_ts).cast("timestamp"))
+    marked = tagged.join(minutes, F.col("_minute").eqNullSafe(F.col("_m"))).withColumn("_seen_max", seen)
+    limit = F.timestamp_micros(F.unix_micros("_seen_max") - F.lit(delay_seconds * 1_000_000))
+    return marked.withColumn("late", F.col("ts") < limit).drop("_minute", "_m", "_before")
