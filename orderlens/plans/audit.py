@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import delivery as D
 from orderlens.functions.labels import category_label, payment_label
 from orderlens.functions.regions import region_of
+from orderlens.operators.median import grouped_median
 from orderlens.operators.topk import top_k
 from orderlens.plans import orders as O
 from orderlens.sources.tables import Tables
@@ -197,13 +198,16 @@ def national_figures(master: DataFrame) -> DataFrame:
 
 def state_centers(geo: DataFrame) -> DataFrame:
     """Exact median point per state of the points inside the country's bounding box."""
-    return (
-        geo.where(F.col("geolocation_lat").between(-34, 6) & F.col("geolocation_lng").between(-74, -32))
-        .groupBy(F.col("geolocation_state").alias("customer_state"))
-        .agg(
-            F.median("geolocation_lat").cast("double").alias("lat"),
-            F.median("geolocation_lng").cast("double").alias("lng"),
-        )
+    inside = geo.where(F.col("geolocation_lat").between(-34, 6) & F.col("geolocation_lng").between(-74, -32))
+    # Join keys must not be null, so a flag marks points without a state.
+    axes = inside.select(
+        F.coalesce("geolocation_state", F.lit("")).alias("state"),
+        F.col("geolocation_state").isNull().alias("no_state"),
+        F.explode(F.create_map(F.lit("lat"), "geolocation_lat", F.lit("lng"), "geolocation_lng")).alias("axis", "degrees"),
+    )
+    medians = grouped_median(axes, ["state", "no_state", "axis"], "degrees", step=0.01)
+    return medians.groupBy(F.when(~F.col("no_state"), F.col("state")).alias("customer_state")).agg(
+        *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in ("lat", "lng"))
     )
 
 

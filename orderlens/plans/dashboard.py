@@ -116,9 +116,9 @@ def dashboard_slice_job(
     year: str = S.ALL_YEARS,
     delivery: str = S.ALL_ORDERS,
 ) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    frame = O.commerce_frame(tables)
-    return dashboard_slice(frame, O.enriched_lines(tables), tables("order_payments", ["order_id", "payment_type"]), region, year, delivery)
+    """The result pack of one selection. All its tables read one saved order frame."""
+    saved = load_saved_commerce(spark, build_commerce_frame(spark, data_dir)[0])
+    return dashboard_slice(saved.frame, saved.items, saved.payments, region, year, delivery)
 
 
 def export_slice_documents(spark: SparkSession, frame: DataFrame, items: DataFrame, payments: DataFrame, path: str) -> DataFrame:
