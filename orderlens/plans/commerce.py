@@ -12,12 +12,11 @@ from orderlens.functions import delivery as D
 from orderlens.operators.topk import top_k
 from orderlens.plans import orders as O
 from orderlens.session import new_output_dir
-from orderlens.sources.saved import FRAME_COLUMNS, load_saved_commerce, save_commerce
+from orderlens.sources.saved import FRAME_COLUMNS, SavedCommerce, load_saved_commerce, save_commerce
 from orderlens.sources.paths import try_read
 from orderlens.sources.tables import Tables
 
 
-
 def valid_payments(payments: DataFrame) -> DataFrame:
     """Payment records with a defined type (neither 'not_defined' nor null)."""
     return payments.where(F.col("payment_type").isNotNull() & (F.col("payment_type") != "not_defined"))
@@ -211,6 +210,21 @@ def build_commerce_frame(spark: SparkSession, data_dir: str, out_dir: str | None
     return out_dir, load_saved_commerce(spark, out_dir).frame
 
 
+def saved_commerce_summary(saved: SavedCommerce) -> DataFrame:
+    """Rows, revenue and promise keeping of each saved table, to check a load at a glance."""
+    none = F.lit(None).cast("long")
+    frame = saved.frame.agg(
+        F.lit("commerce_frame").alias("table_name"),
+        F.count("*").alias("rows"),
+        F.sum("price").cast("decimal(28,2)").alias("revenue"),
+        F.count_if("is_late").alias("late_orders"),
+        F.count_if(~F.col("is_late")).alias("on_time_orders"),
+    )
+    items = saved.items.agg(F.count("*"), F.sum("price").cast("decimal(28,2)")).select(F.lit("commerce_items"), "*", none, none)
+    payments = valid_payments(saved.payments).agg(F.count("*"))
+    return frame.union(items).union(payments.select(F.lit("commerce_payments"), "*", F.lit(None).cast("decimal(28,2)"), none, none))
+
+
 # ---------------------------------------------------------------- jobs
 def order_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = O.distinct_lines(Tables(spark, data_dir)("order_lines", ["order_id", "order_item_id", "price"]))
@@ -264,3 +278,8 @@ def commerce_frame_build_job(spark: SparkSession, data_dir: str, saved_dir: str
             raise FileNotFoundError("no raw order tables and no saved commerce frame")
         return load_saved_commerce(spark, saved_dir).frame
     return build_commerce_frame(spark, data_dir)[1]
+
+
+def saved_commerce_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the order frame with its items and payments, then summarise what is read back."""
+    return saved_commerce_summary(load_saved_commerce(spark, build_commerce_frame(spark, data_dir)[0]))

@@ -4,7 +4,6 @@ against a regional-rate baseline."""
 
 from __future__ import annotations
 
-import json
 import math
 import os
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ from orderlens.functions.regions import OTHER_REGION, REGIONS, region_of
 from orderlens.operators.ranking import alternating_tile, global_rank, roc_auc
 from orderlens.plans import orders as O
 from orderlens.session import new_output_dir
+from orderlens.sources.paths import try_read
 from orderlens.sources.tables import Tables
 
 TRAIN_END = "2018-01-01 00:00:00"
@@ -176,9 +176,46 @@ def late_risk_evaluation(spark: SparkSession, features: DataFrame, model: RiskMo
     return counts.crossJoin(auc).crossJoin(base).crossJoin(lift)
 
 
+METRICS = {
+    "train_orders": "long", "test_orders": "long", "test_late_rate": "double", "auc": "double",
+    "baseline_auc": "double", "precision": "double", "recall": "double", "lift": "double",
+}
+DECILE_MEASURES = ["orders", "late_rate", "mean_risk"]
+RESULT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in METRICS.items()) + (
+    ", deciles array<struct<decile int, orders long, late_rate double, mean_risk double>>"
+    ", odds_ratios array<struct<factor string, odds double>>"
+)
+
+
+def load_late_risk_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every number of a saved evaluation: section, name, measure, value.
+
+    Reads only the document that ``late_risk_evaluation_job`` wrote below ``out_dir``.
+    """
+    path = os.path.join(out_dir, "result")
+    doc = try_read(spark, "json", path, RESULT_SCHEMA)
+    if doc is None:
+        raise FileNotFoundError(f"no saved late-risk result in {path}")
+
+    def number(section: str, name: Column, measure: str, value: Column) -> Column:
+        parts = {"section": F.lit(section), "name": name, "measure": F.lit(measure), "value": value.cast("double")}
+        return F.struct(*(column.alias(part) for part, column in parts.items()))
+
+    metrics = F.array(*(number("metrics", F.lit(m), "value", F.col(m)) for m in METRICS))
+    factors = F.transform("odds_ratios", lambda o: number("factors", o["factor"], "odds", o["odds"]))
+    deciles = F.flatten(
+        F.transform("deciles", lambda d: F.array(*(number("deciles", d["decile"].cast("string"), m, d[m]) for m in DECILE_MEASURES)))
+    )
+    return doc.select(F.inline(F.concat(metrics, factors, deciles)))
+
+
 # ---------------------------------------------------------------- jobs
 def _features_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RiskModel]:
-    features = risk_features(Tables(spark, data_dir))
+    """The model table, written once and read by fit and metrics, and the fitted model."""
+    path = new_output_dir(spark, "risk_features")
+    computed = risk_features(Tables(spark, data_dir))
+    computed.write.parquet(path)
+    features = spark.read.schema(computed.schema).parquet(path)
     return features, fit_late_risk(features.where(F.col("split") == "train"))
 
 
@@ -228,5 +265,8 @@ def late_risk_evaluation_job(spark: SparkSession, data_dir: str, out_dir: str |
     return metrics
 
 
-def model_summary(model: RiskModel) -> str:
-    return json.dumps({"intercept": model.intercept, "weights": dict(zip(FEATURES, model.weights))})
+def late_risk_result_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate and save, then answer from the saved document only."""
+    out_dir = new_output_dir(spark, "late_risk")
+    late_risk_evaluation_job(spark, data_dir, out_dir)
+    return load_late_risk_result(spark, out_dir)

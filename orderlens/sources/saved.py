@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlens.sources.paths import try_read
+from orderlens.sources.tables import SCHEMAS
 
 FRAME, ITEMS, PAYMENTS = "commerce_frame", "commerce_items", "commerce_payments"
 
@@ -22,6 +23,13 @@ FRAME_COLUMNS = [
     "actual_days", "review_score", "category",
 ]
 
+ITEMS_SCHEMA = (
+    "order_id string, order_item_id int, product_id string, seller_id string, price decimal(18,2),"
+    " freight_value decimal(18,2), category_english string"
+)
+#: The frame is read as saved, since its booleans may be text.
+DECLARED = {FRAME: None, ITEMS: ITEMS_SCHEMA, PAYMENTS: SCHEMAS["order_payments"]}
+
 
 @dataclass
 class SavedCommerce:
@@ -45,7 +53,7 @@ def _as_boolean(df: DataFrame, col: str) -> DataFrame:
 
 def load_saved_commerce(spark: SparkSession, saved_dir: str) -> SavedCommerce:
     """Read the three saved tables; one error names every missing table."""
-    found = {n: try_read(spark, "parquet", os.path.join(saved_dir, n)) for n in (FRAME, ITEMS, PAYMENTS)}
+    found = {n: try_read(spark, "parquet", os.path.join(saved_dir, n), schema) for n, schema in DECLARED.items()}
     missing = [n for n, df in found.items() if df is None]
     if missing:
         raise FileNotFoundError(f"saved commerce tables missing in {saved_dir}: {', '.join(missing)}")
