@@ -529,10 +529,10 @@ REGION_PERFORMANCE_COLUMNS = [
 
 
 # ---------------------------------------------------------------- jobs
-def _master(spark: SparkSession, data_dir: str, delivered_only: bool = True) -> tuple[Tables, DataFrame]:
+def _master(spark: SparkSession, data_dir: str, delivered_only: bool = True, with_state: bool = True) -> tuple[Tables, DataFrame]:
     """Tables and the audit master; reports over delivered orders only filter at the scan."""
     tables = Tables(spark, data_dir)
-    return tables, O.audit_master(tables, delivered_only)
+    return tables, O.audit_master(tables, delivered_only, with_state)
 
 
 def order_review_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -571,15 +571,15 @@ def region_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_by_delay_bin_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_by_delay_bin(_master(spark, data_dir)[1])
+    return review_by_delay_bin(_master(spark, data_dir, with_state=False)[1])
 
 
 def review_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_by_status(_master(spark, data_dir)[1])
+    return review_by_status(_master(spark, data_dir, with_state=False)[1])
 
 
 def category_performance_job(spark: SparkSession, data_dir: str, min_orders: int = 200) -> DataFrame:
-    tables, master = _master(spark, data_dir)
+    tables, master = _master(spark, data_dir, with_state=False)
     return category_performance(master, tables, min_orders)
 
 
@@ -588,7 +588,7 @@ def promise_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_figures_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return national_figures(_master(spark, data_dir, delivered_only=False)[1])
+    return national_figures(_master(spark, data_dir, delivered_only=False, with_state=False)[1])
 
 
 def state_centers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,12 +616,12 @@ def worst_states_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFram
 
 
 def worst_categories_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    tables, master = _master(spark, data_dir)
+    tables, master = _master(spark, data_dir, with_state=False)
     return worst_categories(master, tables, k)
 
 
 def category_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, master = _master(spark, data_dir)
+    tables, master = _master(spark, data_dir, with_state=False)
     return category_extremes(master, tables)
 
 

@@ -73,20 +73,20 @@ def order_facts(
     )
 
 
-def audit_master(tables: Tables, delivered_only: bool = False) -> DataFrame:
+def audit_master(tables: Tables, delivered_only: bool = False, with_state: bool = True) -> DataFrame:
     """One audited row per order: buyer state, region, review, delay and status.
 
     ``delivered_only`` builds it for delivered orders alone (for reports that
-    never look at the others), filtering at the scan.
+    never look at the others), filtering at the scan. Without ``with_state`` the state and
+    region columns are absent, which saves the join with buyers.
     """
     reviews = collapse_reviews(tables("order_reviews"))
-    buyers = tables("buyers", ["customer_id", "customer_state"])
+    buyers = tables("buyers", ["customer_id", "customer_state"]) if with_state else None
     facts = order_facts(tables("purchases", ORDER_COLS), reviews.drop("last_review_date"), buyers, delivered_only)
     return facts.select(
         "order_id",
         "customer_id",
-        "customer_state",
-        region_of("customer_state").alias("region"),
+        *(["customer_state", region_of("customer_state").alias("region")] if with_state else []),
         "review_score",
         F.coalesce(F.col("review_rows"), F.lit(0)).cast("bigint").alias("review_rows"),
         "days_difference",
