@@ -13,7 +13,7 @@ from orderlens.llm.host_quality import keep_good_documents
 from orderlens.llm.mixing import in_mixed_order
 from orderlens.llm.near_dedup import drop_near_copies
 from orderlens.llm.packing import pack, token_lengths
-from orderlens.llm.storage import read_table, saved
+from orderlens.llm.storage import read_table, saved, with_places
 from orderlens.llm.tokenizing import tokenizer_file
 
 
@@ -38,8 +38,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Assign the documents to training batches of similar lengths."""
-    return pack(token_lengths(docs, tokenizer_file()))
+    """Assign the documents to training batches of similar lengths, in the order of their files."""
+    return pack(token_lengths(with_places(docs).select("doc_id", "text", "_file", "_row"), tokenizer_file()))
 
 
 STAGES = [

@@ -13,18 +13,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.llm.numbering import number_rows
 from orderlens.llm.storage import read_table, saved
 from orderlens.llm.tokenizing import encoder, tokenizer_file
 
+#: Rows of one file that are numbered in one task.
+FILE_ROWS = 100_000
 MAX_TOKENS = 8192
 BUCKETS = 16
 BATCH_TOKENS = 65_536
 
 
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id and n_tokens of each text with its end token; a null text has only that."""
+    """``docs`` with n_tokens, the length of each text with its end token, in place of text.
+
+    A null text has only the end token.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = encoder(tokenizer)
@@ -32,9 +38,9 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
             sizes = []
             for low in range(0, len(batch), 64):
                 sizes += [len(x) + 1 for x in texts.encode(batch.slice(low, 64).column("text").to_pylist())]
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
+            yield batch.drop_columns("text").append_column("n_tokens", pa.array(sizes, pa.int64()))
 
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
+    return docs.mapInArrow(count, StructType([*docs.drop("text").schema, StructField("n_tokens", LongType())]))
 
 
 def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list[int]:
@@ -66,7 +72,10 @@ def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list
 
 
 def pack(sizes: DataFrame, max_tokens: int = MAX_TOKENS, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """Assign sequences to batches. ``sizes`` has doc_id and n_tokens; others are ignored.
+    """Assign sequences to batches. ``sizes`` has doc_id and n_tokens.
+
+    With _file and _row (see ``with_places``) each bucket fills its batches in that order, so
+    a mixture of sources lasts; without them, in a pseudo-random one. Others are ignored.
 
     A document of more than ``max_tokens`` becomes several sequences (piece 0, 1, …), so
     nothing is cut off. Documents of no or unknown length need no place and are left out.
@@ -76,17 +85,20 @@ def pack(sizes: DataFrame, max_tokens: int = MAX_TOKENS, buckets: int = BUCKETS,
     if batch_tokens < max_tokens:
         raise ValueError("a batch must hold at least one sequence of max_tokens")
     pieces = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n_tokens") / max_tokens).cast("int") - 1)).alias("piece")
-    cut = sizes.where("n_tokens > 0").select("doc_id", "n_tokens", pieces)
+    places = [c for c in ("_file", "_row") if c in sizes.columns]
+    cut = sizes.where("n_tokens > 0").select("doc_id", "n_tokens", *places, pieces)
     length = F.least(F.lit(max_tokens), F.col("n_tokens") - F.col("piece") * max_tokens).cast("long")
-    cut = saved(cut.select("doc_id", "piece", length.alias("n_tokens")), "packing_sequences")
+    cut = saved(cut.select("doc_id", "piece", length.alias("n_tokens"), *places), "packing_sequences")
     histogram = cut.groupBy("n_tokens").count().orderBy("n_tokens").collect()  # at most max_tokens rows
     upper = best_boundaries([r["n_tokens"] for r in histogram], [r["count"] for r in histogram], buckets) if histogram else [max_tokens]
     bucket = F.element_at(F.filter(F.array(*map(F.lit, upper)), lambda b: b >= F.col("n_tokens")), 1).cast("long")
-    numbered = number_rows(cut.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id", "piece"], "_number")
+    cell = F.struct("_file", F.floor(F.col("_row") / FILE_ROWS)) if places else None
+    order = [*places, "doc_id", "piece"]
+    numbered = number_rows(cut.withColumn("bucket_tokens", bucket), ["bucket_tokens"], order, "_number", cell=cell)
     capacity = F.floor(F.lit(batch_tokens) / F.col("bucket_tokens"))
-    return numbered.withColumns({"batch": F.floor(F.col("_number") / capacity), "place": F.col("_number") % capacity}).drop("_number")
+    return numbered.withColumns({"batch": F.floor(F.col("_number") / capacity), "place": F.col("_number") % capacity}).drop("_number", *places)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training batches of all documents."""
-    return pack(token_lengths(read_table(spark, data_dir, "documents"), tokenizer_file()))
+    return pack(token_lengths(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file()))

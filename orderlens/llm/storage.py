@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.session import new_output_dir
 
@@ -25,6 +26,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_places(docs: DataFrame) -> DataFrame:
+    """Add _file and _row, by which the rows sort as they lie in the Parquet files of ``docs``.
+
+    Anything but a plain read is saved first, since only files have a lasting order.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = saved(docs, "places")
+    name = F.col("_metadata.file_name")
+    # Part numbers have five digits or more; names with more digits come later.
+    file = F.concat(F.lpad(F.length(name).cast("string"), 4, "0"), name)
+    return docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 

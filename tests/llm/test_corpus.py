@@ -24,6 +24,7 @@ from orderlens.llm import (
     toxicity,
     warc,
 )
+from orderlens.llm.storage import saved
 from orderlens.llm.suffix_automaton import SuffixAutomaton
 from orderlens.llm.tokenizing import tokenizer_file
 from orderlens.session import new_output_dir
@@ -223,6 +224,15 @@ def test_batches_hold_every_token(spark):
     assert all(size * n <= 128 for (size, _), n in batches.items())
 
 
+def test_batches_follow_the_mixture(spark):
+    rows = [(i, "one two three", "en", "large" if i < 90 else "small", 13) for i in range(120)]
+    mixed = mixing.in_mixed_order(spark.createDataFrame(rows, DOCS), {"large": 1, "small": 1})
+    order = [r.doc_id for r in mixed.collect()]
+    for docs in (mixed, saved(mixed, "test_mixture")):
+        packed = corpus_pipeline.packing(spark, docs, "").orderBy("batch", "place").collect()
+        assert [r.doc_id for r in packed] == order
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Invented personal data.
     texts = [
