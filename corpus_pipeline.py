@@ -18,7 +18,7 @@ from orderlens.llm.tokenizing import tokenizer_file
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the rules for texts or, in bad hosts, the stricter ones."""
+    """Drop documents that fail the rules for texts, which are stricter in bad hosts."""
     return keep_good_documents(docs)
 
 

@@ -1,7 +1,7 @@
 """Quality rules per document and per host, in DataFrame functions only.
 
-Fixed rules judge each text. The share of failures of a host, shrunk towards that of all
-hosts, then decides how strictly its remaining documents are judged.
+Fixed rules judge each text. Limits on symbols and duplicate lines hold everywhere, and the
+share of failures of a host, shrunk towards that of all hosts, decides how strict they are.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from orderlens.llm.storage import read_table, saved
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: A host is bad when its shrunk share of failing documents is above this.
+#: From this shrunk share of failing documents on, a host is judged by the strictest limits.
 MAX_HOST_FAILURES = 0.5
-#: In a bad host, documents must also stay below these shares.
+#: The strictest limits, and those for a host without failures. Between them they fall evenly.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
+CLEAN_HOST_SYMBOLS_PER_WORD = 0.3
+CLEAN_HOST_DUPLICATE_LINES = 0.5
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
@@ -71,16 +73,27 @@ def host_of(source: Column) -> Column:
     return F.lower(F.when(host == "", source).otherwise(host))
 
 
+def breaks_limits(failure_rate: Column) -> Column:
+    """Whether a document has too many symbols or duplicate lines for a host of this rate."""
+    strictness = F.least(F.lit(1.0), failure_rate / MAX_HOST_FAILURES)
+    symbols = CLEAN_HOST_SYMBOLS_PER_WORD - (CLEAN_HOST_SYMBOLS_PER_WORD - MAX_SYMBOLS_PER_WORD) * strictness
+    lines = CLEAN_HOST_DUPLICATE_LINES - (CLEAN_HOST_DUPLICATE_LINES - MAX_DUPLICATE_LINES) * strictness
+    return (F.col("n_symbols") > symbols * F.col("n_words")) | (F.col("n_dup_lines") > lines * F.col("n_lines"))
+
+
 def judge_hosts(measured: DataFrame) -> DataFrame:
     """Failing documents per host, with the share shrunk by an empirical beta prior.
 
+    Those that break the limits of a host without failures count as well.
+
     The prior has the mean and variance of the hosts' shares (method of moments), so a host
     with few documents stays near the mean. Documents without a source belong to no host.
     """
+    failed = F.col("base_failed") | breaks_limits(F.lit(0.0))
     hosts = (
         measured.where("_host is not null")
         .groupBy("_host")
-        .agg(F.count("*").alias("host_docs"), F.sum(F.col("base_failed").cast("long")).alias("host_failed"))
+        .agg(F.count("*").alias("host_docs"), F.sum(failed.cast("long")).alias("host_failed"))
     )
     share = F.col("host_failed") / F.col("host_docs")
     prior = hosts.agg(F.avg(share).alias("mean"), F.var_pop(share).alias("spread"))
@@ -92,14 +105,14 @@ def judge_hosts(measured: DataFrame) -> DataFrame:
 
 
 def apply_verdicts(measured: DataFrame) -> DataFrame:
-    """Add host_failure_rate and kept to saved, measured documents."""
+    """Add host_failure_rate and kept to saved, measured documents.
+
+    Documents of no host are judged like those of a host without failures.
+    """
     measured = measured.withColumn("_host", host_of(F.col("source")))
     joined = measured.join(judge_hosts(measured), "_host", "left").drop("_host")
-    doubtful = (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words")) | (
-        F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines")
-    )
-    bad_host = F.coalesce(F.col("host_failure_rate") > MAX_HOST_FAILURES, F.lit(False))
-    return joined.withColumn("kept", ~F.col("base_failed") & ~(bad_host & doubtful))
+    doubtful = breaks_limits(F.coalesce("host_failure_rate", F.lit(0.0)))
+    return joined.withColumn("kept", ~F.col("base_failed") & ~doubtful)
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

@@ -91,6 +91,15 @@ def test_bad_host_needs_stricter_rules(spark):
     assert {r.doc_id for r in kept.collect()} == {100, 300, *range(200, 230)}
 
 
+def test_limits_hold_in_good_hosts_and_tighten_with_failures(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    some, many = good + " " + "$" * 15, good + " " + "$" * 40
+    rows = [(i, good, "fine") for i in range(40)] + [(40, some, "fine"), (41, many, "fine")]
+    rows += [(100 + i, good if i % 3 else "short", "mixed") for i in range(42)] + [(142, some, "mixed"), (143, many, None)]
+    kept = host_quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in kept.collect()} == {*range(41), *(100 + i for i in range(42) if i % 3)}
+
+
 @pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
 def test_near_groups(corpus, size, percent):
     docs, texts = corpus
