@@ -22,10 +22,16 @@ PIECE = 22
 FIRST_DAY = "1880-01-01"
 #: Days from FIRST_DAY that dates are permuted within, as two factors.
 DAYS = (300, 270)
+#: The same for dates that can only be month/day/year, counting days from the 13th of a month on.
+LATE_DAYS = (221, 222)
+LATE_DAYS_PER_MONTH = 18.437
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9/.])[0-9]{2}([/.])[0-9]{2}\1[0-9]{4}(?![0-9])"
+DATE = (
+    r"(?<![0-9-])[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?![0-9-])|(?<![0-9/.])[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}(?![0-9/])"
+    r"|(?<![0-9/.])[0-9]{1,2}([/.])[0-9]{1,2}\1[0-9]{4}(?![0-9])"
+)
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{1,7}|[0-9]{4}([ -])[0-9]{6}\3[0-9]{5})(?![0-9])"
 PHONE = r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
@@ -102,14 +108,42 @@ def _card(match: Column, key: str) -> Column:
     return with_value(whole, lambda fresh: refill(match, fresh, "0-9"))
 
 
+def _written(date: Column, form: str, match: Column) -> Column:
+    """``date`` in ``form``, with leading zeros if ``match`` has two digits for day and month."""
+    padded = form.replace("M", "MM").replace("d", "dd")
+    return F.when(F.length(match) == 10, F.date_format(date, padded)).otherwise(F.date_format(date, form))
+
+
 def _date(match: Column, form: str, key: str) -> Column:
     day = F.datediff(F.try_to_timestamp(match, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
     size, width = DAYS[0] * DAYS[1], DAYS[1]
     moved = feistel(F.floor(day / width), day % width, F.lit(DAYS[0]), F.lit(width), F.lit("date"), key)
-    fresh = with_value(moved, lambda s: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (s["a"] * width + s["b"]).cast("int")), form))
+    fresh = with_value(moved, lambda s: _written(F.date_add(F.lit(FIRST_DAY).cast("date"), (s["a"] * width + s["b"]).cast("int")), form, match))
     return F.when((day >= 0) & (day < size), fresh)
 
 
+def _month_first(match: Column, key: str) -> Column:
+    """The pseudonym of a month/day/year date whose day is above 12, with such a day again.
+
+    Any other could be read as day/month/year and would clash with the pseudonyms of those.
+    Each month has 12 earlier days, so leaving them out gives consecutive numbers.
+    """
+    first, form, width = F.lit(FIRST_DAY).cast("date"), "M/d/yyyy", LATE_DAYS[1]
+    date = F.try_to_timestamp(match, F.lit(form)).cast("date")
+    month = (F.year(date) - int(FIRST_DAY[:4])) * 12 + F.month(date) - 1
+    number = F.datediff(date, first) - 12 * (month + 1)
+    start = lambda m: F.datediff(F.add_months(first, m), first) - 12 * m  # number of the 13th of month m
+
+    def dated(n: Column) -> Column:
+        near = F.floor(n / LATE_DAYS_PER_MONTH).cast("int")
+        months = F.filter(F.sequence(F.greatest(near - 2, F.lit(0)), near + 2), lambda m: start(m) <= n)
+        return with_value(F.array_max(months), lambda m: F.date_add(F.add_months(first, m), (n - start(m) + 12).cast("int")))
+
+    moved = feistel(F.floor(number / width), number % width, F.lit(LATE_DAYS[0]), F.lit(width), F.lit("late date"), key)
+    fresh = with_value(with_value(moved, lambda s: s["a"] * width + s["b"]), lambda n: _written(dated(n), form, match))
+    return F.when((F.day(date) > 12) & (number >= 0) & (number < LATE_DAYS[0] * width), fresh)
+
+
 def _address(match: Column, key: str) -> Column:
     parts = F.transform(F.split(match, r"\."), lambda p: p.cast("int"))
     half = lambda i: F.get(parts, F.lit(i)) * 256 + F.get(parts, F.lit(i + 1))
@@ -135,9 +169,10 @@ def pseudonym(match: Column, key: str) -> Column:
         .when(match.rlike("^AKIA[0-9A-Z]{16}$"), _tail(match, "^AKIA", "credential", key, "A-Za-z0-9"))
         .when(match.rlike("[=:]"), _tail(match, "^[A-Za-z_]+ *[=:] *[\"']?", "credential", key, "A-Za-z0-9"))
         .when(match.rlike(r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), _address(match, key))
-        .when(match.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(match, "yyyy-MM-dd", key))
-        .when(match.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(match, "dd/MM/yyyy", key))
-        .when(match.rlike("^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"), _date(match, "dd.MM.yyyy", key))
+        .when(match.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), _date(match, "yyyy-M-d", key))
+        .when(match.rlike("^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"), _date(match, "yyyy/M/d", key))
+        .when(match.rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.coalesce(_date(match, "d/M/yyyy", key), _month_first(match, key)))
+        .when(match.rlike("^[0-9]{1,2}[.][0-9]{1,2}[.][0-9]{4}$"), _date(match, "d.M.yyyy", key))
         .when(match.rlike("^[0-9]") & (F.length(_digits(match)) >= 13), F.when(luhn_sum(_digits(match), 1) % 10 == 0, _card(match, key)))
         .when(match.rlike(r"^\+"), _tail(match, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", "phone", key, "0-9"))
         .otherwise(_tail(match, "^(?![^0-9]*[0-9])", "number", key, "0-9"))

@@ -260,6 +260,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert card == b.text[:19].replace("-", "") and a.text.split()[3] == b.text.split()[1].lower()
 
 
+def test_dates_of_all_forms_get_pseudonyms(spark):
+    # Invented dates.
+    texts = ["born 03/25/1984.", "born 3/5/1984.", "born 1984/03/25.", "born 3/25/1984.", "born 1984-3-5.", "born 5.3.1984.", "born 13/32/1984."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fresh = [r.text for r in pseudonyms.pseudonymise(docs, "test").orderBy("doc_id").collect()]
+    assert [a != b for a, b in zip(texts, fresh)] == [True] * 6 + [False]
+    assert re.fullmatch(r"born (0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}\.", fresh[0]) and re.fullmatch(r"born \d{4}/\d\d/\d\d\.", fresh[2])
+
+
+def test_month_first_dates_are_permuted(spark):
+    days = spark.range(81_000).selectExpr("id as doc_id", "date_add(date'1880-01-01', int(id)) as day").where("day(day) > 12 and year(day) < 2101")
+    found = pseudonyms.pseudonymise(days.selectExpr("doc_id", "date_format(day, 'MM/dd/yyyy') as text"), "test")
+    valid = found.where("day(try_to_timestamp(text, 'MM/dd/yyyy')) > 12")
+    assert valid.select("text").distinct().count() == days.count()
+
+
 def test_pseudonyms_are_a_permutation(spark):
     ids = spark.range(100).selectExpr("id as doc_id", "concat('123-45-', lpad(id, 4, '0')) as text")
     assert pseudonyms.pseudonymise(ids, "test").select("text").distinct().count() == 100
