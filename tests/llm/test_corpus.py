@@ -208,6 +208,25 @@ def test_schedule_stays_within_one_block():
         assert all(abs(done[s] - (slot + 1) * n / period) < 1 for s, n in shares.items())
 
 
+def test_periods_meet_every_deadline():
+    rng = random.Random(8)
+    for _ in range(200):
+        n = rng.randrange(1, 12)
+        shares = list(mixing.weight_shares({i: rng.random() ** rng.choice([1, 6]) + 1e-4 for i in range(n)}).values())
+        blocks, placed = [rng.randrange(1, 60) for _ in shares], []
+        for start, spans in mixing.periods(shares, blocks, rng.randrange(1, 40)):
+            assert not placed or placed[-1][2] < start
+            placed += mixing.edf_period({i: shares[i] for i in spans}, sum(shares), start, spans)
+        assert all(release <= slot < deadline for _, _, slot, release, deadline in placed)
+        assert sorted(x[:2] for x in placed) == [(i, k) for i, count in enumerate(blocks) for k in range(count)]
+
+
+def test_small_weights_are_not_rounded_up(spark):
+    docs = spark.range(40).selectExpr("id as doc_id", "if(id < 20, 'large', 'small') as source")
+    placed = mixing.mix_sources(docs, {"large": 0.9999, "small": 0.0001}, block_rows=10).where("source = 'small'")
+    assert sorted({(r.mix_block, r.mix_due) for r in placed.collect()}) == [(0, 10_000), (1, 20_000)]
+
+
 def test_mixing_keeps_every_row(corpus):
     docs, texts = corpus
     placed = mixing.mix_sources(docs, block_rows=2).collect()
