@@ -20,6 +20,9 @@ from orderlens.session import new_output_dir
 from orderlens.sources.tables import Tables
 
 HEALTH_ROUTE = "/health"
+#: An outage or a gap between samples counts from more than this.
+DOWN_SECONDS = 60
+GAP_SECONDS = 120
 CONFLICT_RESPONSE = "Idempotency key already used for a different request body."
 
 # Required fields of the validated routes, in checking order.
@@ -34,6 +37,20 @@ def _is_5xx(status: Column) -> Column:
     return F.coalesce(status.between(500, 599), F.lit(False))
 
 
+def is_health_check() -> Column:
+    return (F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)
+
+
+def is_payment() -> Column:
+    """A payment request that names an idempotency key."""
+    return (F.col("method") == "POST") & (F.col("route") == "/process-payment") & F.col("idempotency_key").isNotNull()
+
+
+def is_monitor_event() -> Column:
+    """A request that the device monitor took in."""
+    return (F.col("service") == "pulse-monitor") & F.col("status").isNotNull() & (F.col("status") < 500)
+
+
 # ---------------------------------------------------------------- counters and validation
 def request_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("service", "method", "route", "status").agg(F.count(F.lit(1)).alias("requests"))
@@ -89,12 +106,12 @@ def error_rate_alerts(events: DataFrame, size_seconds: int = 300, slide_seconds:
 
 
 def health_checks(events: DataFrame) -> DataFrame:
-    return events.where((F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)).select(
+    return events.where(is_health_check()).select(
         "service", "instance", "ts", "event_id", "status"
     )
 
 
-def service_down_alerts(events: DataFrame, duration_seconds: int = 60) -> DataFrame:
+def service_down_alerts(events: DataFrame, duration_seconds: int = DOWN_SECONDS) -> DataFrame:
     """Runs of consecutive failed checks per instance lasting longer than ``duration``.
 
     A failed check belongs to the run that follows the last healthy check
@@ -119,7 +136,7 @@ def service_down_alerts(events: DataFrame, duration_seconds: int = 60) -> DataFr
     )
 
 
-def scrape_gap_alerts(events: DataFrame, gap_seconds: int = 120) -> DataFrame:
+def scrape_gap_alerts(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     checks = health_checks(events)
     ctx = ordered_context(checks, ["service", "instance"], "ts", "event_id", neighbour=F.struct(F.col("ts").alias("ts")))
     micros = F.unix_micros(F.col("next.ts")) - F.unix_micros(F.col("ts"))
@@ -133,6 +150,24 @@ def scrape_gap_alerts(events: DataFrame, gap_seconds: int = 120) -> DataFrame:
     )
 
 
+FEED_COLS = ["alert_name", "service", "instance", "starts_at", "ends_at", "severity"]
+
+
+def rate_feed(alerts: DataFrame) -> DataFrame:
+    """Error-rate alerts in the columns of the common feed. They concern no single instance."""
+    return alerts.select(
+        F.lit("HighErrorRate").alias("alert_name"), "service", F.lit(None).cast("string").alias("instance"),
+        F.col("window_start").alias("starts_at"), F.col("window_end").alias("ends_at"), "severity",
+    )
+
+
+def alert_feed(events: DataFrame) -> DataFrame:
+    """High error rates, outages and missing samples in one table."""
+    down = service_down_alerts(events).withColumns({"alert_name": F.lit("ServiceDown"), "starts_at": F.col("down_start"), "ends_at": F.col("down_end")})
+    gaps = scrape_gap_alerts(events).withColumns({"alert_name": F.lit("ScrapeGap"), "starts_at": F.col("gap_start"), "ends_at": F.col("gap_end")})
+    return rate_feed(error_rate_alerts(events)).unionByName(down.select(*FEED_COLS)).unionByName(gaps.select(*FEED_COLS))
+
+
 def service_uptime(events: DataFrame, window_seconds: int = 86400) -> DataFrame:
     w = F.window("ts", f"{window_seconds} seconds")
     return (
@@ -170,9 +205,7 @@ def error_logs(events: DataFrame, service: str | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- payment idempotency
 def payment_requests(events: DataFrame) -> DataFrame:
-    return events.where(
-        (F.col("method") == "POST") & (F.col("route") == "/process-payment") & F.col("idempotency_key").isNotNull()
-    ).select("event_id", "ts", "idempotency_key", "body")
+    return events.where(is_payment()).select("event_id", "ts", "idempotency_key", "body")
 
 
 def charge_response(body: Column) -> tuple[Column, Column, Column]:
@@ -197,29 +230,23 @@ def deduplicated_payments(events: DataFrame) -> DataFrame:
     return first.select("idempotency_key", "event_id", "ts", amount.alias("amount"), currency.alias("currency"), response.alias("response"))
 
 
-def classify_payments(payments: DataFrame, first: DataFrame) -> DataFrame:
-    """processed / replayed / conflict for each request against its key's first request."""
+def with_outcome(requests: DataFrame) -> DataFrame:
+    """Add outcome (processed, replayed or conflict) and response, given first_event_id and first_body."""
     _, _, response = charge_response(F.col("first_body"))
-    f = first.select(
-        "idempotency_key",
-        F.col("event_id").alias("first_event_id"),
-        F.col("body").alias("first_body"),
-        J.canonical_body(F.col("body")).alias("_first_canon"),
-    )
-    joined = payments.join(f, "idempotency_key", "inner")
     outcome = (
         F.when(F.col("event_id") == F.col("first_event_id"), F.lit("processed"))
-        .when(J.canonical_body(F.col("body")) == F.col("_first_canon"), F.lit("replayed"))
+        .when(J.canonical_body(F.col("body")) == J.canonical_body(F.col("first_body")), F.lit("replayed"))
         .otherwise(F.lit("conflict"))
     )
-    return joined.withColumn("outcome", outcome).select(
-        "event_id",
-        "idempotency_key",
-        "ts",
-        "outcome",
-        F.when(F.col("outcome") == "conflict", F.lit(CONFLICT_RESPONSE)).otherwise(response).alias("response"),
-        "first_event_id",
-    )
+    answer = F.when(F.col("outcome") == "conflict", F.lit(CONFLICT_RESPONSE)).otherwise(response)
+    return requests.withColumn("outcome", outcome).withColumn("response", answer)
+
+
+def classify_payments(payments: DataFrame, first: DataFrame) -> DataFrame:
+    """processed / replayed / conflict for each request against its key's first request."""
+    f = first.select("idempotency_key", F.col("event_id").alias("first_event_id"), F.col("body").alias("first_body"))
+    classified = with_outcome(payments.join(f, "idempotency_key", "inner"))
+    return classified.select("event_id", "idempotency_key", "ts", "outcome", "response", "first_event_id")
 
 
 def payment_retry_classes(events: DataFrame) -> DataFrame:
@@ -231,43 +258,52 @@ def payment_retry_classes(events: DataFrame) -> DataFrame:
 REGISTER, HEARTBEAT, PAUSE = "register", "heartbeat", "pause"
 
 
-def monitor_events(events: DataFrame) -> DataFrame:
-    """Registrations, heartbeats and pauses of the monitor service that succeeded (status < 500)."""
-    mon = events.where(
-        (F.col("service") == "pulse-monitor")
-        & (F.col("method") == "POST")
-        & F.col("status").isNotNull()
-        & (F.col("status") < 500)
-    )
+HEARTBEAT_ROUTE = r"^/monitors/([^/]+)/heartbeat$"
+PAUSE_ROUTE = r"^/monitors/([^/]+)/pause$"
+
+
+def registration() -> tuple[Column, Column, Column]:
+    """Device id, timeout and e-mail address from the body of a registration."""
     v = J.parse(F.col("body"))
-    reg_id = J.as_string(J.field(v, "id"))
-    timeout = F.try_variant_get(J.field(v, "timeout"), "$", "int")
-    email = J.as_string(J.field(v, "alert_email"))
-    hb_id = F.regexp_extract("route", r"^/monitors/([^/]+)/heartbeat$", 1)
-    pause_id = F.regexp_extract("route", r"^/monitors/([^/]+)/pause$", 1)
-    kind = (
-        F.when((F.col("route") == "/monitors") & reg_id.isNotNull() & timeout.isNotNull(), F.lit(REGISTER))
-        .when(hb_id != "", F.lit(HEARTBEAT))
-        .when(pause_id != "", F.lit(PAUSE))
-    )
-    device = F.when(F.col("route") == "/monitors", reg_id).when(hb_id != "", hb_id).otherwise(pause_id)
+    return J.as_string(J.field(v, "id")), F.try_variant_get(J.field(v, "timeout"), "$", "int"), J.as_string(J.field(v, "alert_email"))
+
+
+def monitor_kind() -> Column:
+    device, timeout, _ = registration()
     return (
-        mon.select(
-            "event_id",
-            "ts",
-            kind.alias("kind"),
-            device.alias("device_id"),
-            F.when(F.col("route") == "/monitors", timeout).alias("timeout_seconds"),
-            F.when(F.col("route") == "/monitors", email).alias("alert_email"),
-        )
-        .where(F.col("kind").isNotNull())
+        F.when((F.col("route") == "/monitors") & device.isNotNull() & timeout.isNotNull(), F.lit(REGISTER))
+        .when(F.col("route").rlike(HEARTBEAT_ROUTE), F.lit(HEARTBEAT))
+        .when(F.col("route").rlike(PAUSE_ROUTE), F.lit(PAUSE))
+    )
+
+
+def is_monitor_call() -> Column:
+    """A registration, heartbeat or pause that succeeded."""
+    return is_monitor_event() & (F.col("method") == "POST") & monitor_kind().isNotNull()
+
+
+def monitor_fields(calls: DataFrame, *times: str) -> DataFrame:
+    """kind, device_id, timeout_seconds and alert_email of monitor calls, beside event_id and ``times``."""
+    device, timeout, email = registration()
+    registers = F.col("route") == "/monitors"
+    named = F.coalesce(*(F.nullif(F.regexp_extract("route", r, 1), F.lit("")) for r in (HEARTBEAT_ROUTE, PAUSE_ROUTE)))
+    return calls.select(
+        "event_id",
+        *times,
+        monitor_kind().alias("kind"),
+        F.when(registers, device).otherwise(named).alias("device_id"),
+        F.when(registers, timeout).alias("timeout_seconds"),
+        F.when(registers, email).alias("alert_email"),
     )
 
 
+def monitor_events(events: DataFrame) -> DataFrame:
+    return monitor_fields(events.where(is_monitor_call()), "ts")
+
+
 def default_as_of(events: DataFrame) -> DataFrame:
     """One row: the latest ts of the monitor service's successful events."""
-    mon = events.where((F.col("service") == "pulse-monitor") & F.col("status").isNotNull() & (F.col("status") < 500))
-    return mon.agg(F.max("ts").alias("as_of"))
+    return events.where(is_monitor_event()).agg(F.max("ts").alias("as_of"))
 
 
 def _as_of_frame(spark: SparkSession, events: DataFrame, as_of: str | None) -> DataFrame:
@@ -376,15 +412,15 @@ def error_rate_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_down_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return service_down_alerts(_events(spark, data_dir, (F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)))
+    return service_down_alerts(_events(spark, data_dir, is_health_check()))
 
 
 def scrape_gap_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scrape_gap_alerts(_events(spark, data_dir, (F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)))
+    return scrape_gap_alerts(_events(spark, data_dir, is_health_check()))
 
 
 def service_uptime_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return service_uptime(_events(spark, data_dir, (F.col("method") == "GET") & (F.col("route") == HEALTH_ROUTE)))
+    return service_uptime(_events(spark, data_dir, is_health_check()))
 
 
 def error_logs_job(spark: SparkSession, data_dir: str, service: str | None = None) -> DataFrame:
@@ -392,20 +428,20 @@ def error_logs_job(spark: SparkSession, data_dir: str, service: str | None = Non
 
 
 def deduplicated_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deduplicated_payments(_events(spark, data_dir))
+    return deduplicated_payments(_events(spark, data_dir, is_payment()))
 
 
 def payment_retry_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payment_retry_classes(_events(spark, data_dir))
+    return payment_retry_classes(_events(spark, data_dir, is_payment()))
 
 
 def heartbeat_alerts_job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    events = _events(spark, data_dir)
+    events = _events(spark, data_dir, is_monitor_event())
     return heartbeat_alerts(monitor_events(events), _as_of_frame(spark, events, as_of))
 
 
 def monitor_status_job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    events = _events(spark, data_dir)
+    events = _events(spark, data_dir, is_monitor_event())
     return monitor_status(monitor_events(events), _as_of_frame(spark, events, as_of))
 
 

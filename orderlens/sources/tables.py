@@ -138,25 +138,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def read_csv_export(spark: SparkSession, path: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV export of table ``name``.
-
-    CSV schemas bind by position, so the file is read as text by header and each
-    declared column is then cast by name; free-text columns may span lines.
-    """
-    schema = SCHEMAS[name]
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    wanted = columns or [f.name for f in schema.fields]
-    types = {f.name: f.dataType for f in schema.fields}
-    return raw.select(*[F.col(c).try_cast(types[c]).alias(c) if types[c] != StringType() else F.col(c) for c in wanted])
-
-
 class Tables:
     """Lazy access to the raw tables of one data folder."""
 

@@ -1,105 +1,80 @@
-"""Streaming service alerts: high 5xx rate, services down and missing health
-samples in one alert feed.
+"""Streaming service alerts: high 5xx rate, services down and missing health samples.
 
-Every row is kept (none is dropped for lateness). A sliding error-rate window
-is final once the watermark (largest ts seen minus ``delay``) passes its end;
-a gap between two samples is final once the watermark passes the later one; an
-outage run is final once a healthy check follows it below the watermark. Each
-batch appends the alerts that became final and were not emitted before, and
-``flush`` closes whatever is still open when the input ends.
+Error rates are counted in sliding windows, which Spark drops once the event clock has passed
+their end. Outages and gaps follow from the checks of one instance in order: its state holds
+the last check, the open outage and the checks that the clock has not passed yet.
 """
 
 from __future__ import annotations
 
-import os
-
-from functools import reduce
-from operator import and_
+import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.plans.events import error_rate_alerts, health_checks, scrape_gap_alerts, service_down_alerts
+from orderlens.plans.events import DOWN_SECONDS, GAP_SECONDS, error_rate_alerts, is_health_check, rate_feed
 from orderlens.streaming.common import (
     DEFAULT_DELAY_SECONDS,
-    latest_version,
+    END_OF_LOG,
+    on_event_clock,
+    read_output,
     read_request_stream,
-    read_table,
     run_to_end,
-    write_batch,
+    sort_out,
 )
 
-FEED_COLS = ["alert_name", "service", "instance", "starts_at", "ends_at", "severity"]
-FEED_KEY = ["alert_name", "service", "instance", "starts_at"]
-
-
-def alert_feed(events: DataFrame, watermark=None) -> DataFrame:
-    """All alerts over ``events``, limited to those final at ``watermark`` (all when None)."""
-    rate = error_rate_alerts(events).select(
-        F.lit("HighErrorRate").alias("alert_name"), "service", F.lit(None).cast("string").alias("instance"),
-        F.col("window_start").alias("starts_at"), F.col("window_end").alias("ends_at"), "severity",
-    )
-    down = service_down_alerts(events).select(
-        F.lit("ServiceDown").alias("alert_name"), "service", "instance",
-        F.col("down_start").alias("starts_at"), F.col("down_end").alias("ends_at"), "severity",
-    )
-    gaps = scrape_gap_alerts(events).select(
-        F.lit("ScrapeGap").alias("alert_name"), "service", "instance",
-        F.col("gap_start").alias("starts_at"), F.col("gap_end").alias("ends_at"), "severity",
-    )
-    if watermark is not None:
-        wm = F.lit(watermark).cast("timestamp")
-        rate = rate.where(F.col("ends_at") <= wm)
-        gaps = gaps.where(F.col("ends_at") < wm)
-        healthy = health_checks(events).where(F.col("status") == 200).where(F.col("ts") < wm)
-        last_healthy = healthy.groupBy("service", "instance").agg(F.max("ts").alias("healthy_at"))
-        down = down.join(last_healthy, ["service", "instance"]).where("healthy_at > ends_at").drop("healthy_at")
-    return rate.unionByName(down).unionByName(gaps).select(*FEED_COLS)
-
-
-def _emit(spark: SparkSession, out_dir: str, batch_id: int, watermark) -> None:
-    events = read_table(spark, out_dir, "accepted", batch_id + 1).drop("batch_id").dropDuplicates(["event_id"])
-    feed = alert_feed(events, watermark)
-    emitted = read_table(spark, out_dir, "alerts", batch_id)
-    if emitted is not None:
-        # Alerts of a whole service have no instance, so keys are compared with nulls equal.
-        same = reduce(and_, [feed[c].eqNullSafe(F.col(f"old.{c}")) for c in FEED_KEY])
-        feed = feed.join(emitted.select(*FEED_KEY).alias("old"), same, "left_anti")
-    write_batch(feed, out_dir, "alerts", batch_id)
+SEEN = "late boolean, event_id long, alert_name string, service string, instance string, start long, end long, severity string"
+
+
+def watch_instance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Follow the checks of an instance that are due; report outages and gaps that have ended."""
+    clock = state.getCurrentWatermarkMs() * 1000
+    last, outage, waiting = json.loads(state.get[0]) if state.exists else (None, None, [])
+    late, due, waiting = sort_out(waiting, frames, clock, 3)
+    rows = [(True, row[1], None, *key, None, None, None) for row in late]
+
+    def end_outage() -> None:
+        if outage and outage[1] - outage[0] > DOWN_SECONDS * 1_000_000:
+            rows.append((False, None, "ServiceDown", *key, *outage, "critical"))
+
+    for at, _, healthy in due:
+        if last is not None and at - last > GAP_SECONDS * 1_000_000:
+            rows.append((False, None, "ScrapeGap", *key, last, at, "warning"))
+        if healthy:
+            end_outage()
+            outage = None
+        else:
+            outage = [outage[0] if outage else at, at]
+        last = at
+    if clock >= END_OF_LOG:
+        end_outage()
+        state.remove()
+    else:
+        state.update((json.dumps([last, outage, waiting]),))
+        state.setTimeoutTimestamp((waiting[0][0] if waiting else END_OF_LOG - 1) // 1000)
+    numbers = {"event_id": "Int64", "start": "Int64", "end": "Int64"}
+    yield pd.DataFrame(rows, columns=[field.split()[0] for field in SEEN.split(", ")]).astype(numbers)
 
 
 def run_service_alerts(spark: SparkSession, landing_dir: str, out_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS, files_per_trigger: int = 1) -> None:
-    from datetime import timedelta
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        progress = latest_version(spark, out_dir, "progress", batch_id)
-        prev_max = progress.first()["max_ts"] if progress is not None else None
-        write_batch(batch.select("event_id", "ts", "service", "instance", "method", "route", "status"), out_dir, "accepted", batch_id)
-        batch_max = batch.agg(F.max("ts")).first()[0]
-        max_ts = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        if max_ts is not None:
-            _emit(spark, out_dir, batch_id, max_ts - timedelta(seconds=delay_seconds))
-        write_batch(spark.createDataFrame([(max_ts,)], "max_ts timestamp"), out_dir, "progress", batch_id)
-        batch.unpersist()
+    """Take in what has landed, and report every window, outage and gap that is over."""
+    requests = read_request_stream(spark, landing_dir, files_per_trigger)
+    distinct = requests.withWatermark("ts", f"{delay_seconds} seconds").dropDuplicates(["event_id", "ts"])
+    run_to_end(rate_feed(error_rate_alerts(distinct)), out_dir, "rates", {"rate_alerts": F.lit(True)})
 
-    run_to_end(read_request_stream(spark, landing_dir, files_per_trigger), handle, os.path.join(out_dir, "checkpoint"))
-
-
-FLUSH_BATCH = 1 << 40
-
-
-def flush(spark: SparkSession, out_dir: str) -> None:
-    """End of input: every open window, run and gap is closed."""
-    if read_table(spark, out_dir, "accepted") is not None:
-        _emit(spark, out_dir, FLUSH_BATCH, None)
+    checks = on_event_clock(requests, delay_seconds, is_health_check())
+    healthy = F.coalesce(F.col("status") == 200, F.lit(False)).alias("healthy")
+    seen = checks.select("at", "event_id", healthy, "service", "instance", "never_late").groupBy("service", "instance")
+    seen = seen.applyInPandasWithState(watch_instance, SEEN, "held string", "append", GroupStateTimeout.EventTimeTimeout)
+    run_to_end(seen, out_dir, "instances", {"instance_alerts": ~F.col("late"), "late_checks": F.col("late")}, second_clock=True)
 
 
 def alert_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table(spark, out_dir, "alerts").drop("batch_id").select(*FEED_COLS)
-
-
-def service_alert_stream(spark: SparkSession, landing_dir: str, out_dir: str, **params) -> DataFrame:
-    run_service_alerts(spark, landing_dir, out_dir, **params)
-    flush(spark, out_dir)
-    return alert_table(spark, out_dir)
+    """All alerts so far in one feed."""
+    rates = read_output(spark, out_dir, "rate_alerts")
+    seen = read_output(spark, out_dir, "instance_alerts")
+    seen = seen.withColumn("starts_at", F.timestamp_micros("start")).withColumn("ends_at", F.timestamp_micros("end"))
+    return rates.unionByName(seen.select(*rates.columns))

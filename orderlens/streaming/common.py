@@ -1,81 +1,104 @@
 """Shared pieces of the request-log streams.
 
-Streams read ``api_requests`` files with the declared schema, a few files per
-trigger, in arrival order. Outputs are written per micro-batch into
-``<table>/batch_id=<n>`` with overwrite: when a batch is replayed after a
-restart it rewrites the same files, so nothing is emitted twice, and the
-checkpoint guarantees nothing is lost.
+Streams read ``api_requests`` files with the declared schema, a few files per trigger, in
+arrival order. What they remember lies in Spark's keyed state, in the checkpoint. Outputs
+are written per micro-batch into ``<table>/batch_id=<n>`` with overwrite: a batch that is
+replayed after a restart rewrites the same files, so nothing is emitted twice.
+
+The event clock (Spark's watermark) is the largest ts of all earlier micro-batches minus a
+delay, in whole milliseconds. A row is late if its ts lies below the clock as it arrives.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.sources.paths import try_read
 from orderlens.sources.tables import SCHEMAS
 
 REQUESTS_SCHEMA = SCHEMAS["api_requests"]
 DEFAULT_DELAY_SECONDS = 7 * 3600
+#: Event time at which a closed log ends, in microseconds. Pandas can't hold times after 2262.
+END_OF_LOG = 7_258_118_400_000_000
+REDEFINITION = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def read_request_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     return spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Process everything available now, batch by batch, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+def on_event_clock(requests: DataFrame, delay_seconds: int, wanted: Column) -> DataFrame:
+    """The ``wanted`` requests with ``at``, their ts in microseconds; all requests move the clock.
+
+    Keyed state never sees rows below the watermark of their latest watermark column. To
+    set late rows aside instead of losing them, rows get a second such column that is never
+    late. The clock is the lower of both, so it still follows ts.
+    """
+    never = F.when(F.col("ts").isNotNull(), F.timestamp_micros(F.lit(END_OF_LOG)))
+    clock = requests.withWatermark("ts", f"{delay_seconds} seconds").withColumn("never_late", never)
+    rows = clock.withColumn("at", F.unix_micros("ts")).drop("ts").withWatermark("never_late", "0 seconds")
+    # Spark moves a filter below the watermarks unless it reads their column, and rows that are
+    # filtered out there would not count for the clock. So filter here, and not afterwards.
+    return rows.where(F.when(F.col("never_late").isNotNull(), wanted))
 
 
-def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(out_dir, table, f"batch_id={batch_id}"))
+def sort_out(waiting: list[list], frames: Iterator[pd.DataFrame], clock: int, fields: int) -> tuple[list[list], list[list], list[list]]:
+    """Late rows, rows that are due in (at, event_id) order, and rows that have to wait.
 
+    Rows are the first ``fields`` columns, which begin with at and event_id. They wait until the clock has passed them, as only then
+    no earlier row can come. A repeated event_id among them counts once.
+    """
+    late, held = [], {row[1]: row for row in waiting}
+    for frame in frames:
+        for row in frame.itertuples(index=False, name=None):
+            if row[0] < clock:
+                late.append(list(row[:fields]))
+            else:
+                held.setdefault(row[1], list(row[:fields]))
+    rows = sorted(held.values(), key=lambda row: row[:2])
+    due = [row for row in rows if row[0] < clock]
+    return late, due, rows[len(due) :]
+
+
+def run_to_end(stream: DataFrame, out_dir: str, name: str, tables: dict[str, Column], second_clock: bool = False) -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    ``tables`` says which rows of the stream go to which table of ``out_dir``. Streams from
+    ``on_event_clock`` set ``second_clock``, as Spark allows it only with a setting of its own.
+    """
 
-def read_table(spark: SparkSession, out_dir: str, table: str, before_batch: int | None = None) -> DataFrame | None:
-    df = try_read(spark, "parquet", os.path.join(out_dir, table))
-    if df is not None and before_batch is not None:
-        df = df.where(F.col("batch_id") < before_batch)
-    return df
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for table, rows in tables.items():
+            batch.where(rows).write.mode("overwrite").parquet(os.path.join(out_dir, table, f"batch_id={batch_id}"))
+        batch.unpersist()
 
+    spark = stream.sparkSession
+    before = spark.conf.get(REDEFINITION)
+    if second_clock:
+        spark.conf.set(REDEFINITION, "false")
+    try:
+        query = stream.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", os.path.join(out_dir, "checkpoint", name))
+        query.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(REDEFINITION, before)
 
-def latest_version(spark: SparkSession, out_dir: str, table: str, before_batch: int) -> DataFrame | None:
-    """A state table as the last complete earlier batch left it, with or without rows.
 
-    Every batch writes its ``progress`` row last, so that row names the version to read. The
-    newest rows would not: a table that a batch left empty has none.
-    """
-    done = read_table(spark, out_dir, "progress", before_batch)
-    last = None if done is None else done.agg(F.max("batch_id")).first()[0]
-    df = None if last is None else read_table(spark, out_dir, table)
-    return None if df is None else df.where(F.col("batch_id") == last).drop("batch_id")
+def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(out_dir, table)).drop("batch_id")
 
 
-def mark_late(batch: DataFrame, previous_max_ts, delay_seconds: int) -> DataFrame:
-    """Flags rows whose ts is older than the largest ts seen so far minus ``delay``.
+def close_log(spark: SparkSession, landing_dir: str) -> None:
+    """Land a last row beyond END_OF_LOG, for a log that has ended.
 
-    Rows are taken in arrival order (received_at, event_id); the running maximum covers
-    earlier batches (``previous_max_ts``) and earlier rows of this one. Rows are ordered
-    within their minute of arrival, and only one row per minute carries the maximum on, so
-    a large batch is spread over many tasks.
+    It moves the clock past everything, so that no request, window or outage stays open.
     """
-    tagged = batch.withColumn("_minute", F.date_trunc("minute", "received_at"))
-    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = tagged.groupBy("_minute").agg(F.max("ts").alias("_top"))
-    minutes = minutes.select(F.col("_minute").alias("_m"), F.max("_top").over(earlier).alias("_before"))
-    within = Window.partitionBy("_minute").orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = F.greatest(F.max("ts").over(within), F.col("_before"), F.lit(previous_max_ts).cast("timestamp"))
-    marked = tagged.join(minutes, F.col("_minute").eqNullSafe(F.col("_m"))).withColumn("_seen_max", seen)
-    limit = F.timestamp_micros(F.unix_micros("_seen_max") - F.lit(delay_seconds * 1_000_000))
-    return marked.withColumn("late", F.col("ts") < limit).drop("_minute", "_m", "_before")
+    after = dt.datetime(2250, 1, 1, tzinfo=dt.timezone.utc)
+    row = {"event_id": -1, "ts": after, "received_at": after}
+    values = tuple(row.get(name) for name in REQUESTS_SCHEMA.names)
+    spark.createDataFrame([values], REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing_dir)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.streaming.common import read_request_stream, run_to_end, write_batch
+from orderlens.streaming.common import read_request_stream
 
 KEYS = ["service", "method", "route", "status"]
 
@@ -25,7 +25,7 @@ def run_request_metrics(spark: SparkSession, landing_dir: str, out_dir: str, fil
     updates = counter_updates(read_request_stream(spark, landing_dir, files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, "counter_updates", batch_id)
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "counter_updates", f"batch_id={batch_id}"))
 
     stream = updates.writeStream.outputMode("update")
     query = (
@@ -48,5 +48,3 @@ def request_metrics_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     run_request_metrics(spark, landing_dir, out_dir, files_per_trigger)
     return current_counters(spark, out_dir)
 
-
-__all__ = ["counter_updates", "current_counters", "request_metrics_stream", "run_request_metrics", "run_to_end"]

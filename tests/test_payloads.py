@@ -42,6 +42,11 @@ def test_canonical_body_equality(spark):
         ('{"amount": 100, "currency": "GHS"}', '{"amount": 101, "currency": "GHS"}', False),
         ('{"amount": 100, "currency": "GHS"}', '{"amount": 100, "currency": "ghs"}', False),
         ('{"amount": 100, "currency": "GHS"}', '{"amount": 100}', False),
+        ('{"amount": 1e-13}', '{"amount": 2e-13}', False),
+        ('{"amount": 1.2e3, "tip": 0.0}', '{"tip": 0, "amount": 1200}', True),
+        ('{"amount": -0.50}', '{"amount": -5e-1}', True),
+        ('{"amount": 0.5}', '{"amount": -0.5}', False),
+        ('{"amount": 12345678901234567890123}', '{"amount": 12345678901234567890124}', False),
         ('{"amount": 1', '{"amount": 1', True),
         ('{"amount": 1', '{"amount":1', False),
     ]

@@ -3,14 +3,16 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from orderlens.plans.events import payment_retry_classes
+from orderlens.plans.events import alert_feed, heartbeat_alerts, monitor_events, payment_retry_classes
 from orderlens.sources.tables import read_table
-from orderlens.streaming.alerts import alert_feed, alert_table, flush as close_alerts, run_service_alerts
-from orderlens.streaming.common import REQUESTS_SCHEMA, mark_late
-from orderlens.streaming.payments import classified_requests, flush, run_payment_gateway
+from orderlens.streaming.alerts import alert_table, run_service_alerts
+from orderlens.streaming.common import REQUESTS_SCHEMA, close_log, sort_out
+from orderlens.streaming.heartbeats import emitted_alerts, run_heartbeat_monitor
+from orderlens.streaming.payments import classified_requests, run_payment_gateway
 
 START = dt.datetime(2018, 10, 1, 12)
 
@@ -57,29 +59,63 @@ def test_payments_wait_through_empty_and_quiet_files(spark, tmp_path):
         if number in (1, 4):
             run_payment_gateway(spark, landing, out, delay_seconds=1800)
     run_payment_gateway(spark, landing, out, delay_seconds=1800)
-    flush(spark, out)
-    flush(spark, out)
+    assert {r.event_id for r in classified_requests(spark, out).collect()} == {1, 2, 3}
+    close_log(spark, landing)
+    run_payment_gateway(spark, landing, out, delay_seconds=1800)
+    run_payment_gateway(spark, landing, out, delay_seconds=1800)
 
     in_time = {r[0]: r for content in files for r in content if r[0] != 8}
     expected = payment_retry_classes(spark.createDataFrame(list(in_time.values()), REQUESTS_SCHEMA))
     got = classified_requests(spark, out)
     assert rows(got) == rows(expected.select(got.columns))
     assert {r.event_id: r.outcome for r in got.collect()} == {1: "processed", 2: "conflict", 3: "processed", 7: "replayed"}
-    late = spark.read.parquet(os.path.join(out, "late_rows"))
+    late = spark.read.parquet(os.path.join(out, "late_payments"))
     assert [r.event_id for r in late.collect()] == [8]
 
 
-def test_late_rows_match_a_replay(spark):
-    minutes = [(5, 5), (1, 5), (9, 9), (3, 9.2), (None, 9.3), (4, 9.5), (20, 21), (12, 21), (11, 40), (7, None), (25, 41), (14, 41.5)]
-    data = [request(i, ts, received=r) for i, (ts, r) in enumerate(minutes)]
-    data = [(*d[:2], at(r), *d[3:]) for d, (_, r) in zip(data, minutes)]
-    for before in (None, at(12)):
-        seen, expected = before, {}
-        for d in sorted(data, key=lambda d: (d[2] is not None, d[2] or START, d[0])):
-            seen = max((t for t in (seen, d[1]) if t is not None), default=None)
-            expected[d[0]] = None if d[1] is None else d[1] < seen - dt.timedelta(minutes=5)
-        marked = mark_late(spark.createDataFrame(data, REQUESTS_SCHEMA), before, 300)
-        assert {r.event_id: r.late for r in marked.collect()} == expected
+def test_a_key_is_free_again_after_its_retention(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    rows = [request(1, 0, "k", 10), request(2, 60, "k", 20), request(3, 61, "k", 20), request(4, 121, "k", 10), request(5, 500)]
+    for number, row in enumerate(rows):
+        land(spark.createDataFrame([row], REQUESTS_SCHEMA), landing, number)
+    run_payment_gateway(spark, landing, out, delay_seconds=60, retention_seconds=3600)
+    got = {r.event_id: (r.outcome, r.first_event_id) for r in classified_requests(spark, out).collect()}
+    assert got == {1: ("processed", 1), 2: ("conflict", 1), 3: ("processed", 3), 4: ("conflict", 3)}
+
+
+def test_rows_wait_for_the_clock():
+    frame = lambda *rows: pd.DataFrame(rows, columns=["at", "event_id", "body", "key"])
+    late, due, waiting = sort_out([[7, 2, "b"], [12, 9, "z"]], [frame((7, 1, "a", "k"), (7, 2, "b", "k")), frame((5, 3, "c", "k"), (10, 4, "d", "k"))], 6, 3)
+    assert late == [[5, 3, "c"]] and due == [] and waiting == [[7, 1, "a"], [7, 2, "b"], [10, 4, "d"], [12, 9, "z"]]
+    assert sort_out(waiting, [], 10, 3) == ([], waiting[:2], waiting[2:])
+
+
+def monitor_call(event_id, minute, device, action=None, timeout=None, received=None):
+    """A made-up call of the device monitor: a registration unless ``action`` is given."""
+    route = "/monitors" if action is None else f"/monitors/{device}/{action}"
+    body = None if action else f'{{"id": "{device}", "timeout": {timeout}, "alert_email": "{device}@example.com"}}'
+    arrived = at(minute if received is None else received)
+    return (event_id, at(minute), arrived, "pulse-monitor", "a", "POST", route, 200, 5, None, body, None)
+
+
+def test_heartbeat_timers_fire_once_across_restarts(spark, tmp_path):
+    files = [
+        [monitor_call(1, 0, "d1", timeout=600), monitor_call(2, 0, "d2", timeout=300), monitor_call(3, 1, "d3", "heartbeat")],
+        [monitor_call(4, 9, "d1", "heartbeat", received=14), monitor_call(5, 5, "d2", "heartbeat"), monitor_call(5, 5, "d2", "heartbeat")],
+        [monitor_call(6, 15, "d2", "pause"), request(7, 40)],
+        [monitor_call(8, 41, "d1", timeout=60), monitor_call(9, 12, "d1", "heartbeat", received=41)],
+        [request(10, 60)],
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for number, content in enumerate(files):
+        land(spark.createDataFrame(content, REQUESTS_SCHEMA), landing, number)
+        if number in (1, 2):
+            run_heartbeat_monitor(spark, landing, out, delay_seconds=600)
+    run_heartbeat_monitor(spark, landing, out, delay_seconds=600)
+    in_time = spark.createDataFrame([r for r in {r[0]: r for f in files for r in f}.values() if r[0] != 9], REQUESTS_SCHEMA)
+    expected = heartbeat_alerts(monitor_events(in_time), spark.createDataFrame([(at(50),)], "as_of timestamp"))
+    assert rows(emitted_alerts(spark, out)) == rows(expected) and expected.count() == 4
+    assert [r.event_id for r in spark.read.parquet(os.path.join(out, "late_events")).collect()] == [9]
 
 
 def test_alerts_come_once_over_many_batches(spark, sf0001, tmp_path):
@@ -91,7 +127,7 @@ def test_alerts_come_once_over_many_batches(spark, sf0001, tmp_path):
         land(log.where((F.col("ts") >= first + number * step) & (F.col("ts") < first + (number + 1) * step)), landing, number)
         if number == 1:
             run_service_alerts(spark, landing, out, delay_seconds=60)
+    close_log(spark, landing)
     run_service_alerts(spark, landing, out, delay_seconds=60)
-    close_alerts(spark, out)
     expected = rows(alert_feed(log))
     assert expected and rows(alert_table(spark, out)) == expected
