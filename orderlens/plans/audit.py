@@ -142,7 +142,7 @@ def review_by_status(master: DataFrame) -> DataFrame:
 
 def order_categories(master: DataFrame, tables: Tables) -> DataFrame:
     """Delivered orders with the English category of their primary line ('unknown' if none)."""
-    primary = O.primary_lines(O.enriched_lines(tables)).select("order_id", "category_english")
+    primary = O.primary_items(tables).select("order_id", "category_english")
     return O.delivered_orders(master).join(primary, "order_id", "left").withColumn(
         "category_english", F.coalesce(F.col("category_english"), F.lit(O.UNKNOWN_CATEGORY))
     )
@@ -211,69 +211,68 @@ def state_centers(geo: DataFrame) -> DataFrame:
     )
 
 
-def _national_rate(master: DataFrame) -> DataFrame:
-    return O.delivered_orders(master).agg(_share(_late()).alias("national_late_rate"))
+def state_rates(master: DataFrame) -> DataFrame:
+    """Late rate per mapped state beside that of all deliveries, in one pass over the orders.
+
+    The national rate adds up the counts of all states, unmapped ones included: one row each.
+    """
+    counts = O.delivered_orders(master).groupBy("customer_state", "region").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if(_late()).alias("_late")
+    )
+    every = Window.partitionBy()
+    national = F.sum("_late").over(every) / F.sum("delivered_orders").over(every)
+    rates = counts.withColumn("national_late_rate", national).withColumn("late_rate", F.col("_late") / F.col("delivered_orders"))
+    return rates.where(F.col("region").isNotNull()).drop("_late")
 
 
 def states_above_national(master: DataFrame, region: str | None = None) -> DataFrame:
-    """States whose late rate is strictly above the national rate (one-row broadcast)."""
-    states = state_performance(master)
-    out = states.crossJoin(F.broadcast(_national_rate(master))).where(
-        F.col("late_rate") > F.col("national_late_rate")
-    )
+    """States whose late rate is strictly above the national rate."""
+    out = state_rates(master).where(F.col("late_rate") > F.col("national_late_rate"))
     if region is not None:
         out = out.where(F.col("region") == region)
     return out.select("customer_state", "region", "delivered_orders", "late_rate", "national_late_rate")
 
 
-def audit_snapshot(master: DataFrame) -> DataFrame:
-    """One row joining small one-row aggregates (all bounded by the region map)."""
-    nat = national_figures(master).select(
-        "delivered_orders", "late_rate", "super_late_rate", "not_delivered", "on_time_score",
-        F.col("late_score").alias("_ls"), "super_late_score",
-    )
-    by_status = review_by_status(master).agg(
-        F.max(F.when(F.col("delivery_status") == D.LATE, F.col("avg_review_score"))).alias("late_score")
-    )
-    states = state_performance(master).agg(
-        F.min(F.struct(-F.col("late_rate"), F.col("customer_state"), F.col("late_rate"), F.col("delivered_orders"))).alias("w"),
-        F.min(F.struct(F.col("late_rate"), F.col("customer_state"), F.col("delivered_orders"))).alias("b"),
-    )
-    regions = region_performance(master)
+SNAPSHOT_REGIONS = {"north": "North", "southeast": "Southeast"}
 
-    def pick(name: str, col: str):
-        return F.max(F.when(F.col("region") == name, F.col(col)))
 
-    reg = regions.agg(
-        pick("North", "late_rate").alias("north_late_rate"),
-        pick("North", "avg_promised_lead_days").alias("north_promised_lead_days"),
-        pick("North", "avg_actual_lead_days").alias("north_actual_lead_days"),
-        pick("Southeast", "late_rate").alias("southeast_late_rate"),
-        pick("Southeast", "avg_promised_lead_days").alias("southeast_promised_lead_days"),
-        pick("Southeast", "avg_actual_lead_days").alias("southeast_actual_lead_days"),
-    )
-    one = nat.crossJoin(by_status).crossJoin(states).crossJoin(reg)
-    return one.select(
-        "delivered_orders",
-        "late_rate",
-        "super_late_rate",
-        F.when(F.col("not_delivered") > 0, F.col("not_delivered")).alias("not_delivered"),
-        F.col("w.customer_state").alias("worst_state"),
-        F.col("w.late_rate").alias("worst_state_late_rate"),
-        F.col("w.delivered_orders").alias("worst_state_orders"),
-        F.col("b.customer_state").alias("best_state"),
-        F.col("b.late_rate").alias("best_state_late_rate"),
-        F.col("b.delivered_orders").alias("best_state_orders"),
-        "on_time_score",
-        "late_score",
-        "super_late_score",
-        "north_late_rate",
-        "north_promised_lead_days",
-        "north_actual_lead_days",
-        "southeast_late_rate",
-        "southeast_promised_lead_days",
-        "southeast_actual_lead_days",
-    )
+def audit_snapshot(master: DataFrame) -> DataFrame:
+    """One row from one pass over the orders: counts and sums per state, then over all states."""
+    st, score = F.col("delivery_status"), F.col("review_score")
+    delivered = st != D.NOT_DELIVERED
+    scores = {"on_time": D.ON_TIME, "late": D.LATE, "super_late": D.SUPER_LATE}
+    states = master.groupBy("customer_state", "region").agg(
+        F.count_if(delivered).alias("n"),
+        F.count_if(_late()).alias("late"),
+        F.count_if(_super_late()).alias("super_late"),
+        F.count_if(~delivered).alias("open"),
+        F.sum(F.when(delivered, F.col("promised_lead_days"))).alias("promised"),
+        F.sum(F.when(delivered, F.col("actual_lead_days"))).alias("actual"),
+        *(F.sum(F.when(st == status, score)).alias(f"{name}_sum") for name, status in scores.items()),
+        *(F.count(F.when(st == status, score)).alias(f"{name}_n") for name, status in scores.items()),
+    )
+    rate = F.col("late") / F.nullif(F.col("n"), F.lit(0))
+    ranked = F.col("region").isNotNull() & (F.col("n") > 0)
+    state = lambda key: F.min(F.when(ranked, F.struct(key.alias("key"), F.col("customer_state").alias("state"), rate.alias("rate"), F.col("n").alias("n"))))
+    ratio = lambda part, whole: F.try_divide(F.sum(part), F.sum(whole)).cast("double")
+    inside = lambda name, column: F.when(F.col("region") == name, F.col(column))
+    picked = [part for short, name in SNAPSHOT_REGIONS.items() for part in (
+        ratio(inside(name, "late"), inside(name, "n")).alias(f"{short}_late_rate"),
+        ratio(inside(name, "promised"), inside(name, "n")).alias(f"{short}_promised_lead_days"),
+        ratio(inside(name, "actual"), inside(name, "n")).alias(f"{short}_actual_lead_days"),
+    )]
+    one = states.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("delivered_orders"),
+        ratio("late", "n").alias("late_rate"),
+        ratio("super_late", "n").alias("super_late_rate"),
+        F.nullif(F.sum("open"), F.lit(0)).alias("not_delivered"),
+        state(-rate).alias("worst"),
+        state(rate).alias("best"),
+        *(ratio(f"{name}_sum", f"{name}_n").alias(f"{name}_score") for name in scores),
+        *picked,
+    )
+    ends = [F.col(f"{end}.{field}").alias(f"{end}_state{suffix}") for end in ("worst", "best") for field, suffix in (("state", ""), ("rate", "_late_rate"), ("n", "_orders"))]
+    return one.select("delivered_orders", "late_rate", "super_late_rate", "not_delivered", *ends, *one.columns[6:])
 
 
 def worst_states(master: DataFrame, k: int = 8) -> DataFrame:
@@ -295,27 +294,22 @@ def worst_categories(master: DataFrame, tables: Tables, k: int = 10, min_orders:
 
 
 def category_extremes(master: DataFrame, tables: Tables, k: int = 8, min_orders: int = 200) -> DataFrame:
-    """First and last ``k`` categories by late rate, stacked (UNION ALL)."""
+    """First and last ``k`` categories by late rate; with few categories one comes under both labels.
+
+    Both places are counted on the finished category table, which has a few dozen rows.
+    """
     cats = category_performance(master, tables, min_orders).select("category_english", "delivered_orders", "late_rate")
-    high = cats.orderBy(F.col("late_rate").desc(), F.col("category_english").asc()).limit(k)
-    low = cats.orderBy(F.col("late_rate").asc(), F.col("category_english").desc()).limit(k)
-    return high.select(F.lit("Highest late rate").alias("label"), "*").unionByName(
-        low.select(F.lit("Lowest late rate").alias("label"), "*")
-    )
+    high = F.row_number().over(Window.orderBy(F.col("late_rate").desc(), F.col("category_english").asc()))
+    low = F.row_number().over(Window.orderBy(F.col("late_rate").asc(), F.col("category_english").desc()))
+    labels = F.array(F.when(F.col("_high") <= k, "Highest late rate"), F.when(F.col("_low") <= k, "Lowest late rate"))
+    placed = cats.withColumn("_high", high).withColumn("_low", low)
+    return placed.select(F.explode(F.array_compact(labels)).alias("label"), "category_english", "delivered_orders", "late_rate")
 
 
 def state_map_points(master: DataFrame, geo: DataFrame) -> DataFrame:
-    states = state_performance(master).select("customer_state", "region", "delivered_orders", "late_rate")
-    points = states.join(state_centers(geo), "customer_state", "inner")
-    return points.crossJoin(F.broadcast(_national_rate(master))).select(
-        "customer_state",
-        "region",
-        "delivered_orders",
-        "late_rate",
-        "lat",
-        "lng",
-        (F.col("late_rate") > F.col("national_late_rate")).alias("above_national"),
-    )
+    above = (F.col("late_rate") > F.col("national_late_rate")).alias("above_national")
+    points = state_rates(master).join(state_centers(geo), "customer_state")
+    return points.select("customer_state", "region", "delivered_orders", "late_rate", "lat", "lng", above)
 
 
 def dimension_labels(category_names: DataFrame, payments: DataFrame) -> DataFrame:
@@ -357,7 +351,7 @@ def late_severity(master: DataFrame) -> DataFrame:
 
 def cross_state_lateness(master: DataFrame, tables: Tables) -> DataFrame:
     """Late rate when the primary line's seller shares the buyer's state, or not."""
-    primary = O.primary_lines(O.distinct_lines(tables("order_lines", O.LINE_COLS)).withColumn("category_english", F.lit(None).cast("string")))
+    primary = O.primary_lines(O.distinct_lines(tables("order_lines", O.LINE_COLS)))
     sellers = tables("sellers", ["seller_id", "seller_state"])
     df = (
         O.delivered_orders(master)
@@ -608,7 +602,7 @@ def enriched_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_item_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.primary_lines(O.enriched_lines(Tables(spark, data_dir))).select("order_id", *O.LINE_COLS[1:], "category_english")
+    return O.primary_items(Tables(spark, data_dir)).select("order_id", *O.LINE_COLS[1:], "category_english")
 
 
 def worst_states_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -47,7 +47,45 @@ def commerce_kpis(tables: Tables) -> DataFrame:
 
 
 def frame_kpis(frame: DataFrame) -> DataFrame:
-    """The same figures over the order frame: every order counts, 0 value when no items."""
+    """The same figures over the order frame: every order counts, 0 value when no items.
+
+    Orders are summed up per person first, so one pass also gives the repeat rate.
+    """
+    totals = {"price": "revenue", "review_score": "reviews", "actual_days": "days"}
+    people = frame.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.sum(c).alias(name) for c, name in totals.items()),
+        *(F.count(c).alias(f"{name}_n") for c, name in totals.items()),
+        F.count_if(F.col("is_late")).alias("late"),
+        F.count("is_late").alias("late_n"),
+    )
+    known = F.col("customer_unique_id").isNotNull()
+    mean = lambda name: F.try_divide(F.sum(name), F.sum(f"{name}_n")).cast("double")
+    one = people.agg(
+        F.sum("revenue").alias("revenue"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("orders"),
+        F.count_if(known).alias("customers"),
+        mean("reviews").alias("avg_review"),
+        mean("days").alias("avg_delivery_days"),
+        mean("late").alias("late_rate"),
+        D.rate(F.when(known, F.col("n") > 1)).alias("repeat_rate"),
+    )
+    return one.select(
+        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+        "orders",
+        "customers",
+        F.try_divide(F.col("revenue").cast("double"), F.col("_line_orders")).alias("avg_order_value"),
+        "avg_review",
+        "avg_delivery_days",
+        "late_rate",
+    )
+
+
+def frame_kpis(frame: DataFrame) -> DataFrame:
+    """The same figures over the order frame: every order counts, 0 value when no items.
+
+    Orders are summed up per person first, so one pass also gives the repeat rate.
+    """
     per_customer = (
         frame.where(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id")

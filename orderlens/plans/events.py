@@ -33,8 +33,8 @@ def distinct_events(requests: DataFrame) -> DataFrame:
     return distinct_by_key(requests, ["event_id"])
 
 
-def _is_5xx(status: Column) -> Column:
-    return F.coalesce(status.between(500, 599), F.lit(False))
+def is_5xx() -> Column:
+    return F.coalesce(F.col("status").between(500, 599), F.lit(False))
 
 
 def is_health_check() -> Column:
@@ -73,7 +73,7 @@ def request_rates(events: DataFrame, window_seconds: int = 60) -> DataFrame:
     w = F.window("ts", f"{window_seconds} seconds")
     return (
         events.groupBy("service", w.alias("w"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_is_5xx(F.col("status"))).alias("errors"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_5xx()).alias("errors"))
         .select(
             "service",
             F.col("w.start").alias("window_start"),
@@ -90,7 +90,7 @@ def error_rate_alerts(events: DataFrame, size_seconds: int = 300, slide_seconds:
     w = F.window("ts", f"{size_seconds} seconds", f"{slide_seconds} seconds")
     return (
         events.groupBy("service", w.alias("w"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_is_5xx(F.col("status"))).alias("errors"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_5xx()).alias("errors"))
         .withColumn("error_share", F.col("errors") / F.col("requests"))
         .where(F.col("error_share") > threshold)
         .select(
@@ -190,17 +190,18 @@ def service_uptime(events: DataFrame, window_seconds: int = 86400) -> DataFrame:
     )
 
 
+def is_error_line() -> Column:
+    """The log line is a JSON object of level error, in any letter case."""
+    v = J.parse(F.col("log_line"))
+    level = J.as_string(J.field(v, "level"))
+    return J.is_object(v) & F.coalesce(F.lower(F.trim(level)) == "error", F.lit(False))
+
+
 def error_logs(events: DataFrame, service: str | None = None) -> DataFrame:
     v = J.parse(F.col("log_line"))
-    level_v = J.field(v, "level")
-    level = J.as_string(level_v)
-    logged_service = J.as_string(J.field(v, "service"))
-    msg = J.as_string(J.field(v, "msg"))
-    parsed = events.select("event_id", "ts", J.is_object(v).alias("_obj"), level.alias("level"), logged_service.alias("service"), msg.alias("msg"))
-    out = parsed.where(F.col("_obj") & F.col("level").isNotNull() & (F.lower(F.trim(F.col("level"))) == "error"))
-    if service is not None:
-        out = out.where(F.col("service") == service)
-    return out.select("event_id", "ts", "service", "level", "msg")
+    text = lambda name: J.as_string(J.field(v, name)).alias(name)
+    out = events.where(is_error_line()).select("event_id", "ts", text("service"), text("level"), text("msg"))
+    return out if service is None else out.where(F.col("service") == service)
 
 
 # ---------------------------------------------------------------- payment idempotency

@@ -114,25 +114,32 @@ def category_lookup(tables: Tables) -> DataFrame:
     )
 
 
+def with_category(tables: Tables, lines: DataFrame) -> DataFrame:
+    """Order lines with their English category ('unknown' when missing)."""
+    category = F.coalesce(F.col("category_english"), F.lit(UNKNOWN_CATEGORY)).alias("category_english")
+    return lines.join(category_lookup(tables), "product_id", "left").select(*lines.columns, category)
+
+
 def enriched_lines(tables: Tables) -> DataFrame:
-    """Distinct order lines with their English category ('unknown' when missing)."""
-    lines = distinct_lines(tables("order_lines", LINE_COLS))
-    cats = category_lookup(tables)
-    return lines.join(cats, "product_id", "left").select(
-        *LINE_COLS, F.coalesce(F.col("category_english"), F.lit(UNKNOWN_CATEGORY)).alias("category_english")
-    )
+    """Distinct order lines with their English category."""
+    return with_category(tables, distinct_lines(tables("order_lines", LINE_COLS)))
 
 
-def primary_lines(enriched: DataFrame) -> DataFrame:
+def primary_lines(lines: DataFrame) -> DataFrame:
     """Each order's highest-priced line; ties by lowest order_item_id, product_id, seller_id."""
     return first_per_group(
-        enriched,
+        lines,
         ["order_id"],
         [-F.col("price"), F.col("order_item_id"), F.col("product_id"), F.col("seller_id")],
-        ["order_item_id", "product_id", "seller_id", "price", "freight_value", "category_english"],
+        ["order_item_id", "product_id", "seller_id", "price", "freight_value"],
     )
 
 
+def primary_items(tables: Tables) -> DataFrame:
+    """Each order's primary line with its category. Only chosen lines look up their product."""
+    return with_category(tables, primary_lines(distinct_lines(tables("order_lines", LINE_COLS))))
+
+
 def order_value(lines: DataFrame) -> DataFrame:
     """Sum of item price per order over distinct lines; freight excluded."""
     return lines.groupBy("order_id").agg(F.sum("price").alias("order_value"))
@@ -142,9 +149,8 @@ def commerce_frame(tables: Tables) -> DataFrame:
     """One row per order for dashboards: period, region, value, lateness, review, category."""
     reviews = collapse_reviews(tables("order_reviews")).select("order_id", "review_score")
     buyers = tables("buyers", ["customer_id", "customer_unique_id", "customer_state"])
-    enriched = enriched_lines(tables)
-    value = order_value(enriched)
-    primary = primary_lines(enriched).select("order_id", F.col("category_english").alias("category"))
+    value = order_value(distinct_lines(tables("order_lines", LINE_COLS)))
+    primary = primary_items(tables).select("order_id", F.col("category_english").alias("category"))
     facts = order_facts(tables("purchases", ORDER_COLS), reviews, None)
     facts = facts.join(value, "order_id", "left").join(primary, "order_id", "left").join(buyers, "customer_id", "left")
     return facts.select(

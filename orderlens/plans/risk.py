@@ -27,7 +27,8 @@ INDICATOR_REGIONS = REGIONS[1:]  # Southeast is the reference level; 'Other' is
 FEATURES = [f"is_{r}" for r in INDICATOR_REGIONS] + ["promised_lead_days"]
 
 
-def risk_features(tables: Tables, train_end: str = TRAIN_END, test_end: str = TEST_END) -> DataFrame:
+def risk_features(tables: Tables, train_end: str = TRAIN_END, test_end: str = TEST_END, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Delivered orders of both periods; ``extra`` names further columns of the order facts."""
     buyers = tables("buyers", ["customer_id", "customer_state"])
     facts = O.order_facts(tables("purchases", O.ORDER_COLS), None, buyers, delivered_only=True)
     ts = F.col(D.PURCHASE)
@@ -42,6 +43,7 @@ def risk_features(tables: Tables, train_end: str = TRAIN_END, test_end: str = TE
             F.col("promised_lead_days").cast("int").alias("promised_lead_days"),
             (F.col("days_difference") < 0).alias("is_late"),
             split.alias("split"),
+            *extra,
         )
         .where(F.col("promised_lead_days").between(0, 120) & F.col("split").isNotNull())
     )
@@ -100,6 +102,44 @@ def fit_late_risk(train: DataFrame) -> RiskModel:
     return RiskModel(float(model.intercept), [float(x) for x in model.coefficients], int(n))
 
 
+MODEL_SCHEMA = "intercept double, weights array<double>, train_orders long"
+
+
+def save_model(spark: SparkSession, model: RiskModel, path: str) -> None:
+    row = (model.intercept, model.weights, model.train_orders)
+    spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.json(path)
+
+
+def load_model(spark: SparkSession, path: str) -> RiskModel:
+    doc = try_read(spark, "json", path, MODEL_SCHEMA)
+    if doc is None:
+        raise FileNotFoundError(f"no saved late-risk model in {path}")
+    return RiskModel(**doc.first().asDict())
+
+
+ENDED = ["delivered", "canceled", "unavailable"]
+
+
+def open_order_risk(tables: Tables, model: RiskModel, as_of: str | None = None) -> DataFrame:
+    """Orders on their way at ``as_of`` (default: the latest purchase) with their chance to be late."""
+    purchases = tables("purchases", O.ORDER_COLS)
+    if as_of is None:
+        now = purchases.agg(F.max(D.PURCHASE).alias("as_of"))
+    else:
+        now = tables.spark.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
+    waiting = purchases.where(F.col(D.ARRIVAL).isNull() & F.col(D.PROMISED).isNotNull() & ~F.col("order_status").isin(ENDED))
+    rows = O.distinct_orders(waiting).join(tables("buyers", ["customer_id", "customer_state"]), "customer_id", "left")
+    # One row, so the cross join only adds a column.
+    dated = rows.crossJoin(F.broadcast(now)).where(F.col(D.PURCHASE) <= F.col("as_of"))
+    facts = dated.select(
+        "order_id",
+        region_of("customer_state", OTHER_REGION).alias("region"),
+        D.days_between(D.PURCHASE, D.PROMISED).alias("promised_lead_days"),
+        D.days_between("as_of", D.PROMISED).alias("days_left"),
+    ).where(F.col("promised_lead_days").between(0, 120))
+    return facts.select("*", (F.col("days_left") < 0).alias("overdue"), model.risk().alias("risk"))
+
+
 def score_test(features: DataFrame, model: RiskModel) -> DataFrame:
     test = features.where(F.col("split") == "test")
     return test.select("order_id", "region", "promised_lead_days", "is_late", model.risk().alias("risk"))
@@ -210,12 +250,16 @@ def load_late_risk_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
-def _features_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RiskModel]:
-    """The model table, written once and read by fit and metrics, and the fitted model."""
+def _saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table, written once for all that read it."""
     path = new_output_dir(spark, "risk_features")
     computed = risk_features(Tables(spark, data_dir))
     computed.write.parquet(path)
-    features = spark.read.schema(computed.schema).parquet(path)
+    return spark.read.schema(computed.schema).parquet(path)
+
+
+def _features_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RiskModel]:
+    features = _saved_features(spark, data_dir)
     return features, fit_late_risk(features.where(F.col("split") == "train"))
 
 
@@ -228,12 +272,20 @@ def late_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_test(features, model)
 
 
+def open_order_risk_job(spark: SparkSession, data_dir: str, model_dir: str | None = None, as_of: str | None = None) -> DataFrame:
+    """Score open orders with the model saved in ``model_dir``; without one, fit and save it first."""
+    if model_dir is None:
+        model_dir = os.path.join(new_output_dir(spark, "late_risk_model"), "model")
+        save_model(spark, _features_and_model(spark, data_dir)[1], model_dir)
+    return open_order_risk(Tables(spark, data_dir), load_model(spark, model_dir), as_of)
+
+
 def region_baseline_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return region_baseline_risk(risk_features(Tables(spark, data_dir)))
+    return region_baseline_risk(_saved_features(spark, data_dir))
 
 
 def region_baseline_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return region_baseline_auc(region_baseline_risk(risk_features(Tables(spark, data_dir))))
+    return region_baseline_auc(region_baseline_risk(_saved_features(spark, data_dir)))
 
 
 def risk_deciles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from helpers import duckdb_rows
+from orderlens.functions.regions import REGION_STATES
 from orderlens.plans import risk
 from orderlens.plans.commerce import build_commerce_frame, saved_commerce_summary
 from orderlens.session import new_output_dir
@@ -74,3 +76,27 @@ def test_saved_commerce_summary(spark, sf0001):
         ("commerce_items", len(items), sum(r.price for r in items), None, None),
         ("commerce_payments", sum(r.payment_type not in (None, "not_defined") for r in payments), None, None, None),
     ]
+
+
+def test_open_orders_are_scored_by_the_saved_model(spark, sf001, tmp_path, monkeypatch):
+    """Scoring reads the model's file alone, and takes only orders on their way."""
+    path = str(tmp_path / "model")
+    saved = risk.RiskModel(-2.0, [0.5, 0.25, -0.5, 1.0, 0.01], 100)
+    risk.save_model(spark, saved, path)
+    assert risk.load_model(spark, path) == saved
+    monkeypatch.setattr(risk, "fit_late_risk", None)
+    got = {r.order_id: r for r in risk.open_order_risk_job(spark, sf001, path, as_of="2018-06-01 12:00:00").collect()}
+    _, rows = duckdb_rows(sf001, """
+        SELECT order_id, customer_state, date_diff('day', order_purchase_timestamp::DATE, order_estimated_delivery_date::DATE) AS lead,
+               date_diff('day', DATE '2018-06-01', order_estimated_delivery_date::DATE) AS days_left
+        FROM (SELECT DISTINCT * FROM purchases) LEFT JOIN buyers USING (customer_id)
+        WHERE order_delivered_customer_date IS NULL AND order_status NOT IN ('delivered', 'canceled', 'unavailable')
+          AND order_purchase_timestamp <= TIMESTAMP '2018-06-01 12:00:00' AND lead BETWEEN 0 AND 120""")
+    assert rows and set(got) == {r[0] for r in rows}
+    weights = dict(zip(risk.INDICATOR_REGIONS, saved.weights))
+    for order_id, state, lead, days_left in rows:
+        region = next((name for name, states in REGION_STATES.items() if state in states), "Other")
+        chance = 1 / (1 + np.exp(2 - weights.get(region, 0) - 0.01 * lead))
+        r = got[order_id]
+        assert (r.region, r.promised_lead_days, r.days_left, r.overdue) == (region, lead, days_left, days_left < 0)
+        assert abs(r.risk - chance) < 1e-12
