@@ -43,9 +43,12 @@ def slice_tables(t: S.Tagged, items: DataFrame, payments: DataFrame) -> dict[str
 
 
 def _selection(spark: SparkSession, data_dir: str, region: str, year: str, delivery: str):
+    """The selected orders, saved once: every table needs them in two passes or more."""
     tables = Tables(spark, data_dir)
-    frame = O.commerce_frame(tables)
-    return tables, S.tagged(frame, region, year, delivery)
+    selected = S.tag_scoped(O.commerce_frame(tables), region, year).drop(*S.R)
+    path = new_output_dir(spark, "slice_orders")
+    selected.write.parquet(path)
+    return tables, S.tagged(spark.read.schema(selected.schema).parquet(path), region, year, delivery)
 
 
 def _one_table(name: str):

@@ -27,8 +27,18 @@ ITEMS_SCHEMA = (
     "order_id string, order_item_id int, product_id string, seller_id string, price decimal(18,2),"
     " freight_value decimal(18,2), category_english string"
 )
-#: The frame is read as saved, since its booleans may be text.
-DECLARED = {FRAME: None, ITEMS: ITEMS_SCHEMA, PAYMENTS: SCHEMAS["order_payments"]}
+#: ``is_late`` is a boolean, or text in tables that came from CSV.
+FRAME_SCHEMA = (
+    "order_id string, month string, year int, region string, customer_state string, customer_unique_id string,"
+    " price decimal(28,2), is_late {is_late}, actual_days int, review_score double, category string"
+)
+
+
+def declared_schemas(spark: SparkSession, saved_dir: str) -> dict:
+    """Schema per saved table. The frame's file says which of its two forms it has."""
+    frame = try_read(spark, "parquet", os.path.join(saved_dir, FRAME))
+    kind = "boolean" if frame is None else frame.schema["is_late"].dataType.simpleString()
+    return {FRAME: FRAME_SCHEMA.format(is_late=kind), ITEMS: ITEMS_SCHEMA, PAYMENTS: SCHEMAS["order_payments"]}
 
 
 @dataclass
@@ -53,10 +63,10 @@ def _as_boolean(df: DataFrame, col: str) -> DataFrame:
 
 def load_saved_commerce(spark: SparkSession, saved_dir: str) -> SavedCommerce:
     """Read the three saved tables; one error names every missing table."""
-    found = {n: try_read(spark, "parquet", os.path.join(saved_dir, n), schema) for n, schema in DECLARED.items()}
+    found = {n: try_read(spark, "parquet", os.path.join(saved_dir, n), schema) for n, schema in declared_schemas(spark, saved_dir).items()}
     missing = [n for n, df in found.items() if df is None]
     if missing:
         raise FileNotFoundError(f"saved commerce tables missing in {saved_dir}: {', '.join(missing)}")
-    frame = _as_boolean(found[FRAME], "is_late").withColumn("year", F.col("year").cast("int"))
+    frame = _as_boolean(found[FRAME], "is_late")
     frame = frame.select(*FRAME_COLUMNS)
     return SavedCommerce(frame=frame, items=found[ITEMS], payments=found[PAYMENTS])
