@@ -15,21 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import read_table, saved
+from orderlens.llm.storage import numbered_rows, read_table, repeats, saved, without
 
 BUCKET_ENTRIES = 50_000
 MAX_DEPTH = 20
 ENTRY = "key long, digest binary, n_bytes long, keep_id long, copies long"
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """doc_id with key, digest and length of its text; a null text is an empty one."""
+def fingerprints(docs: DataFrame, *extra: str) -> DataFrame:
+    """doc_id and ``extra`` with key, digest and length of the text; a null text is an empty one."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
         F.xxhash64(text).alias("key"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
         F.octet_length(text).cast("long").alias("n_bytes"),
+        *extra,
     )
 
 
@@ -93,14 +94,14 @@ def build_index(prints: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     return saved(placed.groupBy("bucket").applyInArrow(own, ENTRY), "dedup_index")
 
 
-def exact_groups(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def exact_groups(docs: DataFrame, capacity: int = BUCKET_ENTRIES, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per document the copy that stays: doc_id, keep_id, group_size, kept and text_sha256.
 
     Of equal texts the one with the largest doc_id stays. Null texts equal empty ones. Rows
     that agree in doc_id and text share one verdict; a null doc_id counts as the smallest.
-    Other columns of ``docs`` are ignored.
+    Other columns of ``docs`` are ignored, except those in ``extra``, which are returned too.
     """
-    prints = saved(fingerprints(docs), "dedup_prints")
+    prints = saved(fingerprints(docs, *extra), "dedup_prints")
     index = build_index(prints, capacity)
     return prints.join(index, ["key", "digest", "n_bytes"]).select(
         "doc_id",
@@ -108,16 +109,19 @@ def exact_groups(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
         F.col("copies").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        *extra,
     )
 
 
 def drop_exact_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """``docs`` without the rows that ``exact_groups`` doesn't keep; all columns stay."""
-    dropped = exact_groups(docs, capacity).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_sha"))
-    return docs.join(dropped, same, "left_anti")
+    """``docs`` with one row of each text, that of the largest doc_id; all columns stay.
+
+    Of repeated rows, the first in the files stays.
+    """
+    rows = numbered_rows(docs)
+    judged = saved(exact_groups(rows, capacity, ("_file", "_row")), "dedup_judged")
+    dropped = judged.where("not kept").select("_file", "_row")
+    return without(rows, dropped.unionByName(repeats(judged.where("kept"), "text_sha256")))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,9 @@ def apply_verdicts(measured: DataFrame) -> DataFrame:
     Documents of no host are judged like those of a host without failures.
     """
     measured = measured.withColumn("_host", host_of(F.col("source")))
-    joined = measured.join(judge_hosts(measured), "_host", "left").drop("_host")
+    # Saved, so that Spark sees how small it is and leaves the documents in place.
+    rates = saved(judge_hosts(measured), "host_rates")
+    joined = measured.join(rates, "_host", "left").drop("_host")
     doubtful = breaks_limits(F.coalesce("host_failure_rate", F.lit(0.0)))
     return joined.withColumn("kept", ~F.col("base_failed") & ~doubtful)
 
@@ -118,10 +120,11 @@ def apply_verdicts(measured: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns only.
 
-    Columns of ``docs`` named like a measure keep their values.
+    Columns of ``docs`` named like a measure keep their values. Repeated rows are judged,
+    and kept, each time.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    judged = apply_verdicts(saved(measure(docs.select(own, "text", "source")), "quality_documents"))
+    judged = apply_verdicts(saved(measure(docs.select(own, "text", "source")).drop("text"), "quality_documents"))
     return judged.where("kept").select("_row.*")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
-from orderlens.llm.storage import read_table, saved
+from orderlens.llm.storage import numbered_rows, read_table, repeats, saved, without
 from orderlens.llm.words import mix, split_words, windows
 
 SAMPLES = 128
@@ -241,9 +241,16 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group; all columns stay."""
-    dropped = near_groups(docs, shingle_words, percent).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group; all columns stay.
+
+    Rows that share a doc_id are one document, of which the first in the files stays. Rows
+    without a doc_id all stay.
+    """
+    rows = numbered_rows(docs)
+    places = rows.select("doc_id", "_file", "_row")
+    copies = near_groups(rows, shingle_words, percent).where("not kept and doc_id is not null").select("doc_id").distinct()
+    dropped = places.join(saved(copies, "near_copies"), "doc_id").select("_file", "_row")
+    return without(rows, dropped.union(repeats(places, "doc_id")).distinct())
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,7 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     shared = anchors(docs, window).groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     shared = saved(shared.select("anchor"), "passage_anchors")
     hits = anchors(docs, window).join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    hits = saved(hits, "passage_hits")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -39,6 +39,30 @@ def with_places(docs: DataFrame) -> DataFrame:
     return docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``doc`` (all columns of a row), doc_id and text, with _file and _row to tell rows apart.
+
+    Inside ``doc``, columns of ``docs`` can have any name.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    return with_places(docs).select(whole, "doc_id", "text", "_file", "_row")
+
+
+def repeats(rows: DataFrame, key: str) -> DataFrame:
+    """_file and _row of all but the first of the rows that share a ``key``. Null keys share nothing."""
+    place = F.struct("_file", "_row")
+    firsts = rows.groupBy(key).agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    return rows.join(firsts, key).where(place > F.col("_first")).select("_file", "_row")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``numbered_rows`` less those at ``dropped`` (_file, _row).
+
+    The list is saved first: if it is short, Spark sees that and leaves the texts in place.
+    """
+    return rows.join(saved(dropped, "dropped_rows"), ["_file", "_row"], "left_anti").select("doc.*")
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 

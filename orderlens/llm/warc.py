@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import read_table, saved
+from orderlens.llm.storage import read_table, release_shuffles, saved
 from orderlens.session import new_output_dir
 
 RECORD_END = "\r\n\r\n"
@@ -86,6 +86,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1"), F.sha2(html, 256).alias("sha2"))
     large = keyed.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
     kept = large.groupBy("sha2").agg(F.max("page_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Saved, so that Spark sees how few they are and leaves the pages in place.
+    kept = saved(kept, "warc_kept")
     linked = keyed.join(kept, "sha2", "left").select(
         "page_id", "url", "html", "sha1", F.when(F.col("page_id").isNull() | (F.col("page_id") < F.col("kept_id")), F.col("kept_id")).alias("refers_to")
     )
@@ -99,6 +101,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     records = linked.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
     records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    release_shuffles(pages.sparkSession)
 
 
 def parse_records(data: memoryview | bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -313,12 +313,32 @@ def test_toxic_spans(spark, no_docs):
     assert toxicity.tag(no_docs, model).count() == 0
 
 
+def test_stages_keep_one_row_of_each_text(spark, tmp_path):
+    """Repeated rows, very long texts, and columns named like those the stages use inside."""
+    rng = random.Random(9)
+    texts = [invented_text(rng, 90, 5000) for _ in range(12)] + [invented_text(rng, 40_000, 50_000), "short", None]
+    texts += [texts[0], texts[1] + " more"]
+    rows = [(i, t, "en", ["a", None][i % 2], 0, i, f"f{i}", -i) for i, t in enumerate(texts)]
+    rows += [rows[2], rows[2], rows[0], rows[12]]
+    docs = spark.createDataFrame(rows, DOCS + ", _id long, kept string, key long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = saved(stage(spark, docs, ""), "test_stage")
+        assert docs.columns == [*DOCS.replace(" long", "").replace(" string", "").split(", "), "_id", "kept", "key"]
+        if name != "quality rules":
+            assert docs.count() == docs.select("text").distinct().count()
+    # 0 repeats as 15, and 16 is nearly 1; the short and the null text fail the rules.
+    assert sorted(tuple(r) for r in docs.collect()) == sorted(set(rows) - {rows[0], rows[13], rows[14], rows[16]})
+    packed = corpus_pipeline.packing(spark, docs, "")
+    assert {r.doc_id for r in packed.collect()} == {*range(1, 13), 15}
+
+
 def test_stages_take_odd_and_empty_tables(spark, corpus, no_docs):
-    for docs in (corpus[0], no_docs):
+    for first in (corpus[0], no_docs):
+        docs = first
         for name, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, "")
             if name != "packing":
                 assert docs.columns == corpus[0].columns
-        assert docs.count() >= 0
+        assert (docs.count() > 0) == (corpus[0] is first)
     assert passage_dedup.remove_repeats(no_docs).count() == 0
     assert near_dedup.near_groups(no_docs).count() == 0
