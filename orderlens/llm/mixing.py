@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.numbering import number_rows
-from orderlens.llm.storage import read_table, saved
+from orderlens.llm.storage import numbered_rows, read_table, saved, with_places
 
 BLOCK_ROWS = 16
 #: Blocks that one task schedules.
@@ -155,7 +155,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The rows and columns of ``docs`` in the order of the mixture."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    mixed = mix_sources(docs.select(row, "doc_id", "source"), weights)
-    return mixed.orderBy("mix_slot", "mix_row").select("_row.*")
+    """The rows and columns of ``docs`` in the order of the mixture, repeated rows included.
+
+    The mixture is made from ids and sources alone; texts move only to their final place.
+    """
+    places = saved(with_places(docs).select("doc_id", "source", "_file", "_row"), "mix_sources")
+    mixed = saved(mix_sources(places, weights).select("_file", "_row", "mix_slot", "mix_row"), "mix_places")
+    return numbered_rows(docs).join(mixed, ["_file", "_row"]).orderBy("mix_slot", "mix_row").select("doc.*")
