@@ -6,6 +6,7 @@ appear only once complete and lie on any store that Spark can write.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -80,7 +81,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html; null html is empty).
 
     Of pages with the same payload of MIN_REVISIT_BYTES or more, the one with the largest
-    page_id is stored and the others are revisits of it. Other columns are ignored.
+    page_id is stored and the others are revisits of it. Other columns are ignored. The
+    files are compressed with gzip.
     """
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1"), F.sha2(html, 256).alias("sha2"))
@@ -100,7 +102,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
     records = linked.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("compression", "gzip").option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
     release_shuffles(pages.sparkSession)
 
 
@@ -128,7 +130,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for f, block in parse_records(content.as_buffer()):
+                for f, block in parse_records(gzip.decompress(content.as_buffer())):
                     total = f.get("warc-segment-total-length")
                     number = int(f.get("warc-segment-number", 1))
                     origin = f.get("warc-segment-origin-id", f["warc-record-id"])
