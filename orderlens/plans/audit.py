@@ -196,21 +196,26 @@ def national_figures(master: DataFrame) -> DataFrame:
     )
 
 
-def state_centers(geo: DataFrame) -> DataFrame:
-    """Exact median point per state of the points inside the country's bounding box."""
+def median_points(geo: DataFrame, key: str) -> DataFrame:
+    """place (a value of ``key``) with the exact median lat and lng of its points inside the country's bounding box."""
     inside = geo.where(F.col("geolocation_lat").between(-34, 6) & F.col("geolocation_lng").between(-74, -32))
-    # Join keys must not be null, so a flag marks points without a state.
+    # Join keys must not be null, so a flag marks points without a place.
     axes = inside.select(
-        F.coalesce("geolocation_state", F.lit("")).alias("state"),
-        F.col("geolocation_state").isNull().alias("no_state"),
+        F.coalesce(key, F.lit("")).alias("place"),
+        F.col(key).isNull().alias("nowhere"),
         F.explode(F.create_map(F.lit("lat"), "geolocation_lat", F.lit("lng"), "geolocation_lng")).alias("axis", "degrees"),
     )
-    medians = grouped_median(axes, ["state", "no_state", "axis"], "degrees", step=0.01)
-    return medians.groupBy(F.when(~F.col("no_state"), F.col("state")).alias("customer_state")).agg(
+    medians = grouped_median(axes, ["place", "nowhere", "axis"], "degrees", step=0.01)
+    return medians.groupBy(F.when(~F.col("nowhere"), F.col("place")).alias("place")).agg(
         *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in ("lat", "lng"))
     )
 
 
+def state_centers(geo: DataFrame) -> DataFrame:
+    """The median point of each state, for maps."""
+    return median_points(geo, "geolocation_state").withColumnRenamed("place", "customer_state")
+
+
 def state_rates(master: DataFrame) -> DataFrame:
     """Late rate per mapped state beside that of all deliveries, in one pass over the orders.
 
