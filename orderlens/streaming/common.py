@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,17 +65,19 @@ def sort_out(waiting: list[list], frames: Iterator[pd.DataFrame], clock: int, fi
     return late, due, rows[len(due) :]
 
 
-def run_to_end(stream: DataFrame, out_dir: str, name: str, tables: dict[str, Column], second_clock: bool = False) -> None:
+def run_to_end(stream: DataFrame, out_dir: str, name: str, tables: dict[str, Column | Callable[[DataFrame], DataFrame]], second_clock: bool = False) -> None:
     """Process everything available now, batch by batch, then stop.
 
-    ``tables`` says which rows of the stream go to which table of ``out_dir``. Streams from
+    ``tables`` says which rows of the stream go to which table of ``out_dir``, or what to
+    make of each batch for it. Streams from
     ``on_event_clock`` set ``second_clock``, as Spark allows it only with a setting of its own.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         for table, rows in tables.items():
-            batch.where(rows).write.mode("overwrite").parquet(os.path.join(out_dir, table, f"batch_id={batch_id}"))
+            chosen = batch.where(rows) if isinstance(rows, Column) else rows(batch)
+            chosen.write.mode("overwrite").parquet(os.path.join(out_dir, table, f"batch_id={batch_id}"))
         batch.unpersist()
 
     spark = stream.sparkSession

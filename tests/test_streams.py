@@ -11,6 +11,7 @@ from orderlens.plans.events import alert_feed, heartbeat_alerts, monitor_events,
 from orderlens.sources.tables import read_table
 from orderlens.streaming.alerts import alert_table, run_service_alerts
 from orderlens.streaming.common import REQUESTS_SCHEMA, close_log, sort_out
+from orderlens.streaming.dashboard import dashboard_table, run_service_dashboard, service_dashboard
 from orderlens.streaming.heartbeats import emitted_alerts, run_heartbeat_monitor
 from orderlens.streaming.payments import classified_requests, run_payment_gateway
 
@@ -131,3 +132,29 @@ def test_alerts_come_once_over_many_batches(spark, sf0001, tmp_path):
     run_service_alerts(spark, landing, out, delay_seconds=60)
     expected = rows(alert_feed(log))
     assert expected and rows(alert_table(spark, out)) == expected
+
+
+def test_dashboard_minutes_are_written_once_and_late_requests_set_aside(spark, tmp_path):
+    """Made-up requests of two instances; number 7 comes after its minute has closed."""
+    def call(event_id, minute, instance="a", status=200, route="/health"):
+        return (event_id, at(minute), at(minute), "order-service", instance, "GET", route, status, 5, None, None, None)
+
+    files = [
+        [call(1, 0), call(2, 0.5, status=503), call(3, 0.5, "b"), call(3, 0.5, "b"), call(4, 1.2, "b", 500, "/orders")],
+        [call(5, 0.7), call(3, 0.5, "b"), call(6, 8, "b", None)],
+        [call(7, 0.9), call(8, 9, "b")],
+        [],
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for number, content in enumerate(files):
+        land(spark.createDataFrame(content, REQUESTS_SCHEMA), landing, number)
+        if number == 1:
+            run_service_dashboard(spark, landing, out, delay_seconds=120)
+    close_log(spark, landing)
+    run_service_dashboard(spark, landing, out, delay_seconds=120)
+    run_service_dashboard(spark, landing, out, delay_seconds=120)
+    in_time = {r[0]: r for content in files for r in content if r[0] != 7}
+    got = rows(dashboard_table(spark, out))
+    assert got == rows(service_dashboard(spark.createDataFrame(list(in_time.values()), REQUESTS_SCHEMA)))
+    assert [r[3:] for r in got] == [(4, 4 / 60, 0.25, 2, 2), (1, 1 / 60, 1.0, 0, 0), (1, 1 / 60, 0.0, 1, 0), (1, 1 / 60, 0.0, 1, 1)]
+    assert [r.event_id for r in spark.read.parquet(os.path.join(out, "late_requests")).collect()] == [7]
