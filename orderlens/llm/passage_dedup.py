@@ -171,6 +171,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select("doc_id", "text")
     marks = repeated_windows(docs.where("doc_id is not null"), window)
     marks = marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("bits").alias("bits"))
+    marks = saved(marks, "passage_marks")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
