@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.events import alert_feed, heartbeat_alerts, monitor_events, payment_retry_classes
 from orderlens.sources.tables import read_table
+from orderlens.streaming import payments
 from orderlens.streaming.alerts import alert_table, run_service_alerts
 from orderlens.streaming.common import REQUESTS_SCHEMA, close_log, sort_out
 from orderlens.streaming.dashboard import dashboard_table, run_service_dashboard, service_dashboard
@@ -84,6 +85,19 @@ def test_a_key_is_free_again_after_its_retention(spark, tmp_path):
     assert got == {1: ("processed", 1), 2: ("conflict", 1), 3: ("processed", 3), 4: ("conflict", 3)}
 
 
+def test_keys_share_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(payments, "KEY_GROUPS", 3)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    log = [request(i, i % 50, f"k{i % 40}", i % 3) for i in range(100)]
+    land(spark.createDataFrame(log, REQUESTS_SCHEMA), landing, 0)
+    land(spark.createDataFrame([request(100, 30, "k1", 5), request(101, 90)], REQUESTS_SCHEMA), landing, 1)
+    run_payment_gateway(spark, landing, out, delay_seconds=1800)
+    assert 0 < spark.read.format("statestore").load(os.path.join(out, "checkpoint", "payments")).count() <= 3
+    got = classified_requests(spark, out)
+    expected = payment_retry_classes(spark.createDataFrame([*log, request(100, 30, "k1", 5)], REQUESTS_SCHEMA))
+    assert rows(got) == rows(expected.select(got.columns))
+
+
 def test_rows_wait_for_the_clock():
     frame = lambda *rows: pd.DataFrame(rows, columns=["at", "event_id", "body", "key"])
     late, due, waiting = sort_out([[7, 2, "b"], [12, 9, "z"]], [frame((7, 1, "a", "k"), (7, 2, "b", "k")), frame((5, 3, "c", "k"), (10, 4, "d", "k"))], 6, 3)
