@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import read_table, saved
+from orderlens.llm.storage import read_table, release_shuffles, saved
 from orderlens.llm.suffix_automaton import SuffixAutomaton
 from orderlens.llm.words import IS_SPACE, Words, mix, split_words, windows
 
@@ -124,8 +124,11 @@ def match_earlier(group: pa.Table, window: int) -> pa.Table:
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """doc_id, first word and bits of the windows that a smaller doc_id has too."""
+    # Each step's shuffle files can go once nothing here refers to its plan any more.
     found = saved(shared_stretches(docs, window), "passage_stretches")
+    release_shuffles(docs.sparkSession)
     distinct = saved(found.groupBy("anchor", "reading", "words").agg(F.min("doc_id").alias("first_id")), "passage_readings")
+    release_shuffles(docs.sparkSession)
     readings = distinct.groupBy("anchor").count().where("count > 1")
     several = distinct.join(readings, "anchor")
     whole = several.where(F.col("count") <= CROWDED).select("anchor", "reading", "first_id", "words", F.lit(0).alias("offset"), F.xxhash64("anchor").alias("key"))
@@ -172,6 +175,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     marks = repeated_windows(docs.where("doc_id is not null"), window)
     marks = marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("bits").alias("bits"))
     marks = saved(marks, "passage_marks")
+    release_shuffles(docs.sparkSession)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

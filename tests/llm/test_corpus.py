@@ -4,8 +4,10 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -332,6 +334,18 @@ def test_stages_keep_one_row_of_each_text(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == {*range(1, 13), 15}
 
 
+def test_passage_removal_leaves_no_shuffle_files_of_finished_steps(spark, corpus):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {path.name for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+    before = shuffled()
+    left = passage_dedup.remove_repeats(corpus[0])
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert left.count() == len(corpus[1])
+
+
 def test_stages_take_odd_and_empty_tables(spark, corpus, no_docs):
     for first in (corpus[0], no_docs):
         docs = first
