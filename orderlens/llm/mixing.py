@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.numbering import number_rows
-from orderlens.llm.storage import numbered_rows, read_table, saved, with_places
+from orderlens.llm.storage import numbered_rows, read_table, saved
 
 BLOCK_ROWS = 16
 #: Blocks that one task schedules.
@@ -159,6 +159,7 @@ def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = No
 
     The mixture is made from ids and sources alone; texts move only to their final place.
     """
-    places = saved(with_places(docs).select("doc_id", "source", "_file", "_row"), "mix_sources")
+    rows = numbered_rows(docs)
+    places = saved(rows.select("doc_id", "doc.source", "_file", "_row"), "mix_sources")
     mixed = saved(mix_sources(places, weights).select("_file", "_row", "mix_slot", "mix_row"), "mix_places")
-    return numbered_rows(docs).join(mixed, ["_file", "_row"]).orderBy("mix_slot", "mix_row").select("doc.*")
+    return rows.join(mixed, ["_file", "_row"]).orderBy("mix_slot", "mix_row").select("doc.*")
