@@ -35,10 +35,8 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = encoder(tokenizer)
         for batch in batches:
-            sizes = []
-            for low in range(0, len(batch), 64):
-                sizes += [len(x) + 1 for x in texts.encode(batch.slice(low, 64).column("text").to_pylist())]
-            yield batch.drop_columns("text").append_column("n_tokens", pa.array(sizes, pa.int64()))
+            sizes = texts.lengths(batch["text"]) + 1
+            yield batch.drop_columns("text").append_column("n_tokens", pa.array(sizes))
 
     return docs.mapInArrow(count, StructType([*docs.drop("text").schema, StructField("n_tokens", LongType())]))
 

@@ -73,12 +73,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         close = np.array([end_id], np.uint32)
         texts = encoder(tokenizer)
         for batch in batches:
-            for low in range(0, len(batch), 64):
-                part = batch.slice(low, 64)
-                coded = [np.concatenate([x, close]) for x in texts.encode(part.column("text").to_pylist())]
-                keys += part.column("doc_id").to_pylist()
-                ids += coded
-                size += sum(map(len, coded))
+            for key, coded in zip(batch["doc_id"].to_pylist(), texts.encode(batch["text"])):
+                keys.append(key)
+                ids.append(np.append(coded, close))
+                size += len(ids[-1])
                 if size >= CHUNK_IDS:
                     yield pa.record_batch({"chunk": [pack_chunk(keys, ids)]})
                     keys, ids, size = [], [], 0
