@@ -13,6 +13,8 @@ from orderlens.llm.words import IS_SPACE, texts_of
 
 #: Texts are cut into pieces in slices of about this many bytes.
 SLICE_BYTES = 1 << 22
+#: Pieces that the tokenizer gets in one call, which takes far more memory than their ids.
+CODED_AT_ONCE = 10_000
 #: Second last bytes of the characters beyond ASCII that the tokenizer takes for white space.
 BEFORE_LAST = np.zeros(256, bool)
 BEFORE_LAST[[0xC2, 0x80, 0x81, 0x9A]] = True
@@ -55,8 +57,9 @@ class TextEncoder:
         if len(self.known) > self.memory:
             self.known.clear()
         known = self.known
-        new = [p for p in pieces if p not in known]
-        if new:
+        unknown = [p for p in pieces if p not in known]
+        for low in range(0, len(unknown), CODED_AT_ONCE):
+            new = unknown[low : low + CODED_AT_ONCE]
             coded = self.tokenizer.encode([p.decode() for p in new], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(coded.ids, np.uint32).tobytes()
             ends = (4 * np.searchsorted(np.array(coded.word_ids), np.arange(1, len(new) + 1))).tolist()
