dashboard_cube: add orders up before spreading them over the cells

Symptom: dashboard_cube wrote 578 MB and read 651 MB of shuffle for 84 MB of tables, and took 1,255 JVM CPU seconds a GB.
Evidence: Each table copied every order into up to eight cells before grouping. Counting customers alone shuffled 2.5 million rows (106 MB) for 320,000 orders.
Fix: Sum orders per region, year, lateness, month and state once, save these few rows and build the tables from them. Count a customer's years and delivery choices in columns instead of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1605 -> 691 s, shuffle 5.95 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.46 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 773 -> 773 MB; at 6 GB of input CPU 7462 -> 2301 s, shuffle 33.94 -> 25.87 GB, spill 4.73 -> 0.00 GB, read 10.35 -> 8.74 GB, longest task 84 -> 12 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1493 -> 732 s, shuffle 5.82 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.46 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 773 -> 773 MB.

@@ -124,10 +124,17 @@ def dashboard_slice_job(
     return dashboard_slice(saved.frame, saved.items, saved.payments, region, year, delivery)
 
 
+def _saved(totals: DataFrame) -> DataFrame:
+    """``totals`` written to a folder of their own and read back."""
+    path = new_output_dir(totals.sparkSession, "slice_totals")
+    totals.coalesce(1).write.parquet(path)
+    return totals.sparkSession.read.schema(totals.schema).parquet(path)
+
+
 def export_slice_documents(spark: SparkSession, frame: DataFrame, items: DataFrame, payments: DataFrame, path: str) -> DataFrame:
     """Compute every cell's headline and tables in grouped passes and write the documents."""
-    headlines = S.cube_headlines(spark, frame)
-    t = S.tagged(frame)
+    t = S.with_saved_totals(S.tagged(frame), _saved)
+    headlines = S.cube_headlines(spark, t)
     docs = headlines
     for name, table in slice_tables(t, items, payments).items():
         if name == "slice_highlights":

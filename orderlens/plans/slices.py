@@ -1,10 +1,10 @@
 """Dashboard slices: figures and small tables for a region, year and delivery choice.
 
-Every table is written once over a *tagged* frame whose rows carry the filter
-values they belong to (``region_filter``, ``year_filter``, ``delivery_filter``).
-For one selection the frame is filtered and tagged with literals; for the whole
-cube each order is expanded into the (at most eight) cells it belongs to, so all
-72 slices come out of the same grouped plans in one pass instead of 72 passes.
+Every table is written once over *tagged* rows, which carry the filter values they
+belong to (``region_filter``, ``year_filter``, ``delivery_filter``). Orders are first
+added up per region, year and lateness. For one selection these sums are filtered and
+tagged with literals; for the whole cube each sum, not each order, is expanded into the
+(at most eight) cells it belongs to, so all 72 slices come out of the same grouped plans.
 
 *scoped* orders match region and year; *view* orders are scoped orders that also
 match the delivery choice ('On time' = is_late false, 'Late' = true; a null
@@ -14,7 +14,8 @@ slice whose view is empty has no rows at all.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,27 +33,37 @@ MONTH_RANGE = ("2017-01", "2018-08")
 
 R = ["region_filter", "year_filter"]
 K = [*R, "delivery_filter"]
+#: What decides in which slices an order counts.
+CELL = ["region", "year", "is_late"]
 
 
 # ---------------------------------------------------------------- tagging
+def selected(orders: DataFrame, region: str | None, year: str | None) -> DataFrame:
+    """Rows of one region and year choice. None, like the 'All' choices, keeps every row."""
+    if region not in (None, ALL_REGIONS):
+        orders = orders.where(F.col("region") == region)
+    if year not in (None, ALL_YEARS):
+        orders = orders.where(F.col("year") == int(year))
+    return orders
+
+
+def tag_region(df: DataFrame, region: str | None = None) -> DataFrame:
+    if region is not None:
+        return df.withColumn("region_filter", F.lit(region))
+    own = F.when(F.col("region").isin(REGIONS), F.col("region"))
+    return df.withColumn("region_filter", F.explode(F.filter(F.array(F.lit(ALL_REGIONS), own), lambda x: x.isNotNull())))
+
+
 def tag_scoped(frame: DataFrame, region: str | None = None, year: str | None = None) -> DataFrame:
-    """Scoped orders tagged with their region and year filter values.
+    """Scoped rows tagged with their region and year filter values.
 
     With ``region``/``year`` given, one selection; with None, every cell.
     """
-    if region is not None:
-        df = frame if region == ALL_REGIONS else frame.where(F.col("region") == region)
-        df = df.withColumn("region_filter", F.lit(region))
-    else:
-        own = F.when(F.col("region").isin(REGIONS), F.col("region"))
-        df = frame.withColumn("region_filter", F.explode(F.filter(F.array(F.lit(ALL_REGIONS), own), lambda x: x.isNotNull())))
+    df = tag_region(selected(frame, region, year), region)
     if year is not None:
-        df = df if year == ALL_YEARS else df.where(F.col("year") == int(year))
-        df = df.withColumn("year_filter", F.lit(year))
-    else:
-        own = F.when(F.col("year").between(2016, 2018), F.col("year").cast("string"))
-        df = df.withColumn("year_filter", F.explode(F.filter(F.array(F.lit(ALL_YEARS), own), lambda x: x.isNotNull())))
-    return df
+        return df.withColumn("year_filter", F.lit(year))
+    own = F.when(F.col("year").between(2016, 2018), F.col("year").cast("string"))
+    return df.withColumn("year_filter", F.explode(F.filter(F.array(F.lit(ALL_YEARS), own), lambda x: x.isNotNull())))
 
 
 def tag_view(scoped: DataFrame, delivery: str | None = None) -> DataFrame:
@@ -66,13 +77,66 @@ def tag_view(scoped: DataFrame, delivery: str | None = None) -> DataFrame:
     return scoped.withColumn("delivery_filter", F.explode(F.filter(F.array(F.lit(ALL_ORDERS), own), lambda x: x.isNotNull())))
 
 
+def order_measures(orders: DataFrame) -> DataFrame:
+    """What each order adds to a slice. Means are one sum divided by another."""
+    one = lambda condition: F.coalesce(condition.cast("long"), F.lit(0).cast("long"))
+    measures = {
+        "orders": F.lit(1).cast("long"),
+        "revenue": F.col("price"),
+        "delivered": one(F.col("is_late").isNotNull()),
+        "late": one(F.col("is_late")),
+        "timed": one(F.col("actual_days").isNotNull()),
+        "days": F.col("actual_days"),
+        "reviewed": one(F.col("review_score").isNotNull()),
+        "score": F.col("review_score"),
+        "weak": one(F.col("review_score") <= 2),
+    }
+    return orders.withColumns(measures)
+
+
+MEASURES = ["orders", "revenue", "delivered", "late", "timed", "days", "reviewed", "score", "weak"]
+
+
+def order_totals(orders: DataFrame, *by: str) -> DataFrame:
+    """The measures summed per region, year and lateness, and per value of ``by``."""
+    return order_measures(orders).groupBy(*CELL, *by).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def addends(orders: DataFrame, region: str | None, *by: str) -> DataFrame:
+    """Rows to add up per slice and ``by``: the orders of one selection, or totals for the cube."""
+    return order_totals(orders, *by) if region is None else order_measures(orders)
+
+
+def _mean(total: str | Column, count: str | Column) -> Column:
+    """Mean over summed rows; null when nothing was counted."""
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
 @dataclass
 class Tagged:
-    """Scoped and view rows plus the keys of slices whose view is non-empty."""
+    """Orders and their totals, tagged with the slices they count in.
 
+    The rows of ``scoped`` and ``view`` have measures to add up. For one selection they are its
+    orders. The cube puts each row into several slices, so there they are totals by month and
+    state, which stay few at any number of orders. ``nonempty`` has the keys of slices whose
+    view has rows. ``orders`` are the selected orders, not tagged.
+    """
+
+    orders: DataFrame
     scoped: DataFrame
     view: DataFrame
     nonempty: DataFrame
+    region: str | None
+    year: str | None
+    delivery: str | None
+
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        """Tag ``rows`` that have a region, year and lateness with region and year choices."""
+        return tag_scoped(rows, self.region, self.year)
+
+    def in_view(self, rows: DataFrame) -> DataFrame:
+        """Tag such rows with the slices they count in."""
+        return tag_view(self.in_scope(rows), self.delivery)
 
     def per_slice(self, scoped_result: DataFrame) -> DataFrame:
         """Spread a scoped-level result (keyed by region/year) to its non-empty slices."""
@@ -83,11 +147,22 @@ class Tagged:
 
 
 def tagged(frame: DataFrame, region: str | None = None, year: str | None = None, delivery: str | None = None) -> Tagged:
-    scoped = tag_scoped(frame, region, year)
+    orders = selected(frame, region, year)
+    scoped = tag_scoped(addends(orders, region, "month", "customer_state"), region, year)
     view = tag_view(scoped, delivery)
-    # At most 72 keys: the cube's cells.
-    nonempty = view.select(*K).distinct()
-    return Tagged(scoped, view, nonempty)
+    return Tagged(orders, scoped, view, _keys(view), region, year, delivery)
+
+
+def _keys(view: DataFrame) -> DataFrame:
+    """At most 72 keys: the cube's cells."""
+    return view.select(*K).distinct()
+
+
+def with_saved_totals(t: Tagged, save: Callable[[DataFrame], DataFrame]) -> Tagged:
+    """``t`` with its totals passed through ``save``, so that many tables read them and not the orders."""
+    scoped = save(t.scoped)
+    view = save(tag_view(scoped, t.delivery))
+    return replace(t, scoped=scoped, view=view, nonempty=save(_keys(view)))
 
 
 def _rank_within(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
@@ -97,25 +172,49 @@ def _rank_within(df: DataFrame, keys: list[str], order: list[Column], k: int) ->
 
 
 # ---------------------------------------------------------------- tables
-def slice_kpis(t: Tagged) -> DataFrame:
-    view = t.view
-    totals = view.groupBy(*K).agg(
-        F.sum("price").alias("revenue"),
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("review_score").alias("avg_review"),
-        F.avg("actual_days").alias("avg_delivery_days"),
-        F.avg(F.when(~F.col("is_late"), F.col("review_score"))).alias("on_time_score"),
-        F.avg(F.when(F.col("is_late"), F.col("review_score"))).alias("late_score"),
+def slice_customers(t: Tagged) -> DataFrame:
+    """Distinct customers of each slice, and the share of them with more than one order in it.
+
+    A customer's orders are counted for all years and delivery choices side by side, so that
+    no row per choice has to be shuffled.
+    """
+    years = YEAR_FILTERS if t.year is None else [t.year]
+    deliveries = DELIVERY_FILTERS if t.delivery is None else [t.delivery]
+    in_year = {y: F.lit(True) if y == ALL_YEARS else F.col("year") == int(y) for y in years}
+    in_delivery = {ALL_ORDERS: F.lit(True), ON_TIME: ~F.col("is_late"), LATE: F.col("is_late")}
+    choices = [(y, d) for y in years for d in deliveries]
+    known = tag_region(t.orders.where(F.col("customer_unique_id").isNotNull()), t.region)
+    per_customer = known.groupBy("region_filter", "customer_unique_id").agg(
+        *[F.count_if(in_year[y] & in_delivery[d]).alias(f"n{i}") for i, (y, d) in enumerate(choices)]
+    )
+    counts = per_customer.groupBy("region_filter").agg(
+        *[F.count_if(F.col(f"n{i}") > 0).alias(f"some{i}") for i in range(len(choices))],
+        *[F.count_if(F.col(f"n{i}") > 1).alias(f"more{i}") for i in range(len(choices))],
     )
-    customers = (
-        view.where(F.col("customer_unique_id").isNotNull())
-        .groupBy(*K, "customer_unique_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*K)
-        .agg(F.count(F.lit(1)).alias("customers"), D.rate(F.col("n") > 1).alias("repeat_rate"))
+    rows = [
+        F.struct(
+            F.lit(y).alias("year_filter"),
+            F.lit(d).alias("delivery_filter"),
+            F.col(f"some{i}").alias("customers"),
+            F.try_divide(f"more{i}", f"some{i}").alias("repeat_rate"),
+        )
+        for i, (y, d) in enumerate(choices)
+    ]
+    return counts.select("region_filter", F.inline(F.array(*rows)))
+
+
+def slice_kpis(t: Tagged) -> DataFrame:
+    on_time, late = ~F.col("is_late"), F.col("is_late")
+    totals = t.view.groupBy(*K).agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        _mean("score", "reviewed").alias("avg_review"),
+        _mean("days", "timed").alias("avg_delivery_days"),
+        _mean(F.when(on_time, F.col("score")), F.when(on_time, F.col("reviewed"))).alias("on_time_score"),
+        _mean(F.when(late, F.col("score")), F.when(late, F.col("reviewed"))).alias("late_score"),
     )
-    late = t.scoped.groupBy(*R).agg(D.rate(F.col("is_late")).alias("late_rate"))
-    out = totals.join(customers, K, "left").join(late, R, "left")
+    late_rate = t.scoped.groupBy(*R).agg(_mean("late", "delivered").alias("late_rate"))
+    out = totals.join(slice_customers(t), K, "left").join(late_rate, R, "left")
     return out.select(
         *K,
         F.col("revenue").cast("decimal(28,2)").alias("revenue"),
@@ -133,13 +232,11 @@ def slice_kpis(t: Tagged) -> DataFrame:
 
 def slice_regions(t: Tagged) -> DataFrame:
     known = F.col("region").isin(REGIONS)
-    view = t.view.where(known).groupBy(*K, "region").agg(
-        F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("orders")
-    )
+    view = t.view.where(known).groupBy(*K, "region").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     scoped = (
         t.scoped.where(known & F.col("is_late").isNotNull())
         .groupBy(*R, "region")
-        .agg(F.count(F.lit(1)).alias("delivered_orders"), D.rate(F.col("is_late")).alias("late_rate"))
+        .agg(F.sum("orders").alias("delivered_orders"), _mean("late", "delivered").alias("late_rate"))
     )
     joined = t.only_nonempty(view).join(t.per_slice(scoped), [*K, "region"], "full")
     return joined.select(
@@ -156,7 +253,7 @@ def slice_top_states(t: Tagged, k: int = 8) -> DataFrame:
     states = (
         t.scoped.where(F.col("is_late").isNotNull() & F.col("customer_state").isNotNull())
         .groupBy(*R, "customer_state")
-        .agg(F.count(F.lit(1)).alias("delivered_orders"), D.rate(F.col("is_late")).alias("late_rate"))
+        .agg(F.sum("orders").alias("delivered_orders"), _mean("late", "delivered").alias("late_rate"))
     )
     ranked = _rank_within(states, R, [F.col("delivered_orders").desc(), F.col("customer_state").asc()], k)
     return t.per_slice(ranked).select(*K, "rank", "customer_state", "delivered_orders", "late_rate")
@@ -166,15 +263,15 @@ def slice_promise_split(t: Tagged) -> DataFrame:
     is_late = F.col("is_late")
     groups = [(ON_TIME, ~is_late), (LATE, is_late), ("No arrival", is_late.isNull())]
     agg = t.view.groupBy(*K).agg(
-        *[F.sum(F.when(cond, F.col("price"))).alias(f"r{i}") for i, (_, cond) in enumerate(groups)],
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"n{i}") for i, (_, cond) in enumerate(groups)],
+        *[F.sum(F.when(cond, F.col("revenue"))).alias(f"r{i}") for i, (_, cond) in enumerate(groups)],
+        *[F.sum(F.when(cond, F.col("orders"))).alias(f"n{i}") for i, (_, cond) in enumerate(groups)],
     )
     rows = F.array(
         *[
             F.struct(
                 F.lit(name).alias("promise"),
                 F.coalesce(F.col(f"r{i}"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-                F.col(f"n{i}").cast("bigint").alias("orders"),
+                F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("orders"),
             )
             for i, (name, _) in enumerate(groups)
         ]
@@ -183,34 +280,32 @@ def slice_promise_split(t: Tagged) -> DataFrame:
 
 
 def slice_by_year(t: Tagged) -> DataFrame:
-    return t.view.groupBy(*K, "year").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("price").cast("decimal(28,2)").alias("revenue")
-    )
+    return t.view.groupBy(*K, "year").agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
 
 
 def slice_trip_length(t: Tagged) -> DataFrame:
     trips = (
-        t.scoped.where(F.col("actual_days").isNotNull())
+        t.scoped.where(F.col("timed") > 0)
         .groupBy(*R, "region")
-        .agg(F.avg("actual_days").alias("avg_days"), F.count(F.lit(1)).alias("orders"))
+        .agg(_mean("days", "timed").alias("avg_days"), F.sum("timed").alias("orders"))
     )
     return t.per_slice(trips).select(*K, "region", "avg_days", "orders")
 
 
 def slice_region_scores(t: Tagged) -> DataFrame:
     scores = (
-        t.scoped.where(F.col("review_score").isNotNull())
+        t.scoped.where(F.col("reviewed") > 0)
         .groupBy(*R, "region")
-        .agg(F.avg("review_score").alias("avg_review"), F.count(F.lit(1)).alias("orders"))
+        .agg(_mean("score", "reviewed").alias("avg_review"), F.sum("reviewed").alias("orders"))
     )
     return t.per_slice(scores).select(*K, "region", "avg_review", "orders")
 
 
 def slice_weak_reviews(t: Tagged) -> DataFrame:
-    reviewed = t.scoped.where(F.col("review_score").isNotNull())
-    weak = D.rate(F.col("review_score") <= 2).alias("weak_rate")
-    per_region = reviewed.groupBy(*R, "region").agg(weak, F.count(F.lit(1)).alias("orders"))
-    overall = reviewed.groupBy(*R).agg(weak, F.count(F.lit(1)).alias("orders")).withColumn("region", F.lit(ALL_REGIONS))
+    reviewed = t.scoped.where(F.col("reviewed") > 0)
+    measures = [_mean("weak", "reviewed").alias("weak_rate"), F.sum("reviewed").alias("orders")]
+    per_region = reviewed.groupBy(*R, "region").agg(*measures)
+    overall = reviewed.groupBy(*R).agg(*measures).withColumn("region", F.lit(ALL_REGIONS))
     both = per_region.unionByName(overall)
     return t.per_slice(both).select(*K, "region", "weak_rate", "orders")
 
@@ -223,7 +318,7 @@ def slice_monthly(t: Tagged, start: str = MONTH_RANGE[0], end: str = MONTH_RANGE
     return (
         t.view.where(_month_rule(start, end))
         .groupBy(*K, "month")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").cast("decimal(28,2)").alias("revenue"))
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
     )
 
 
@@ -231,10 +326,7 @@ def slice_trend(t: Tagged, start: str = MONTH_RANGE[0], end: str = MONTH_RANGE[1
     trend = (
         t.scoped.where(_month_rule(start, end))
         .groupBy(*R, "month")
-        .agg(
-            D.rate(F.col("is_late")).alias("late_rate"),
-            D.rate(F.col("review_score") <= 2).alias("weak_share"),
-        )
+        .agg(_mean("late", "delivered").alias("late_rate"), _mean("weak", "reviewed").alias("weak_share"))
         .where(F.col("late_rate").isNotNull() & F.col("weak_share").isNotNull())
     )
     return t.per_slice(trend).select(*K, "month", "late_rate", "weak_share")
@@ -243,7 +335,8 @@ def slice_trend(t: Tagged, start: str = MONTH_RANGE[0], end: str = MONTH_RANGE[1
 def slice_top_categories(t: Tagged, items: DataFrame, k: int = 8) -> DataFrame:
     lines = items.select("order_id", "price", "category_english")
     revenue = (
-        t.view.select(*K, "order_id")
+        t.in_view(t.orders)
+        .select(*K, "order_id")
         .join(lines, "order_id", "inner")
         .groupBy(*K, "category_english")
         .agg(F.sum("price").cast("decimal(28,2)").alias("revenue"))
@@ -254,12 +347,13 @@ def slice_top_categories(t: Tagged, items: DataFrame, k: int = 8) -> DataFrame:
 
 def slice_late_categories(t: Tagged, min_orders: int = 100, k: int = 8) -> DataFrame:
     cats = (
-        t.scoped.where(F.col("is_late").isNotNull() & F.col("category").isNotNull())
+        t.in_scope(addends(t.orders, t.region, "category"))
+        .where(F.col("is_late").isNotNull() & F.col("category").isNotNull())
         .groupBy(*R, "category")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            D.rate(F.col("is_late")).alias("late_rate"),
-            F.avg("review_score").alias("avg_review"),
+            F.sum("orders").alias("orders"),
+            _mean("late", "delivered").alias("late_rate"),
+            _mean("score", "reviewed").alias("avg_review"),
         )
         .where(F.col("orders") >= min_orders)
     )
@@ -269,17 +363,15 @@ def slice_late_categories(t: Tagged, min_orders: int = 100, k: int = 8) -> DataF
 
 def slice_score_histogram(t: Tagged) -> DataFrame:
     stars = F.least(F.greatest(F.bround(F.col("review_score"), 0), F.lit(1.0)), F.lit(5.0)).cast("int")
-    return (
-        t.view.where(F.col("review_score").isNotNull())
-        .groupBy(*K, stars.alias("stars"))
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
+    rated = t.orders.where(F.col("review_score").isNotNull()).withColumn("stars", stars)
+    return t.in_view(addends(rated, t.region, "stars")).groupBy(*K, "stars").agg(F.sum("orders").alias("orders"))
 
 
 def slice_payment_mix(t: Tagged, payments: DataFrame) -> DataFrame:
     pays = valid_payments(payments).select("order_id", "payment_type")
     return (
-        t.view.select(*K, "order_id")
+        t.in_view(t.orders)
+        .select(*K, "order_id")
         .join(pays, "order_id", "inner")
         .groupBy(*K, "payment_type")
         .agg(F.count(F.lit(1)).alias("records"))
@@ -289,7 +381,8 @@ def slice_payment_mix(t: Tagged, payments: DataFrame) -> DataFrame:
 def slice_payment_late_rate(t: Tagged, payments: DataFrame) -> DataFrame:
     pays = valid_payments(payments).select("order_id", "payment_type")
     rates = (
-        t.scoped.where(F.col("is_late").isNotNull())
+        t.in_scope(t.orders)
+        .where(F.col("is_late").isNotNull())
         .select(*R, "order_id", "is_late")
         .join(pays, "order_id", "inner")
         .groupBy(*R, "payment_type")
@@ -331,16 +424,7 @@ def slice_grid(spark) -> DataFrame:
     return spark.createDataFrame(rows, "region_filter string, year_filter string, delivery_filter string")
 
 
-def cube_headlines(spark, frame: DataFrame) -> DataFrame:
+def cube_headlines(spark, t: Tagged) -> DataFrame:
     """Headline figures for all 72 cells; empty cells are kept with null measures."""
-    t = tagged(frame)
-    kpis = slice_kpis(t).select(*K, *[c for c in CUBE_MEASURES if c != "late_rate"])
-    late = t.scoped.groupBy(*R).agg(D.rate(F.col("is_late")).alias("late_rate"))
-    grid = F.broadcast(slice_grid(spark))
-    out = grid.join(kpis, K, "left").join(late, R, "left")
-    empty = F.col("orders").isNull()
-    return out.select(
-        *K,
-        empty.alias("is_empty"),
-        *[F.when(~empty, F.col(c)).alias(c) for c in CUBE_MEASURES],
-    )
+    out = F.broadcast(slice_grid(spark)).join(slice_kpis(t).select(*K, *CUBE_MEASURES), K, "left")
+    return out.select(*K, F.col("orders").isNull().alias("is_empty"), *CUBE_MEASURES)

@@ -1,12 +1,16 @@
 """The order frame and every dashboard table against SQL over the raw tables."""
 
+from collections import Counter
+from decimal import Decimal
+from itertools import product
+
 import pytest
 
 from orderlens.plans import slices as S
 from orderlens.plans.commerce import build_commerce_frame
 from orderlens.plans.dashboard import slice_tables
 from orderlens.plans.slice_reference import TABLES, slice_sql
-from orderlens.sources.saved import load_saved_commerce
+from orderlens.sources.saved import FRAME_SCHEMA, load_saved_commerce
 
 from helpers import assert_same_rows, duckdb_rows
 
@@ -35,3 +39,40 @@ def test_slice_table(data_root, saved, table, scale, region, year, delivery):
     columns, expected = duckdb_rows(f"{data_root}/{scale}", slice_sql(table, region, year, delivery))
     assert got.columns == columns
     assert_same_rows(got.collect(), expected, columns)
+
+
+#: Made-up orders: a buyer in two regions and years, orders without a buyer, state, delivery, score or year.
+FRAME = [
+    ("o1", "2017-03", 2017, "Southeast", "SP", "anna", Decimal("10.00"), False, 4, 5.0, "toys"),
+    ("o2", "2017-04", 2017, "Southeast", "RJ", "anna", Decimal("20.50"), True, 9, 1.5, "toys"),
+    ("o3", "2018-01", 2018, "South", "PR", "anna", Decimal("5.00"), False, None, None, None),
+    ("o4", "2018-01", 2018, "South", "PR", "ben", Decimal("0.00"), None, None, 2.0, "books"),
+    ("o5", "2019-01", 2019, "Other", None, "ben", Decimal("7.00"), True, 30, 1.0, "books"),
+    ("o6", "2017-04", 2017, "Southeast", "SP", None, Decimal("8.00"), False, 3, 4.0, "toys"),
+    ("o7", None, None, "North", "PA", "cleo", Decimal("9.00"), None, None, None, "toys"),
+]
+
+
+def _mean(values):
+    return sum(values) / len(values) if values else None
+
+
+def test_cube_counts_orders_and_customers_of_every_cell(spark):
+    frame = spark.createDataFrame(FRAME, FRAME_SCHEMA.format(is_late="boolean"))
+    expected = []
+    for region, year, delivery in product(S.REGION_FILTERS, S.YEAR_FILTERS, S.DELIVERY_FILTERS):
+        scoped = [o for o in FRAME if region in (S.ALL_REGIONS, o[3]) and year in (S.ALL_YEARS, str(o[2]))]
+        view = [o for o in scoped if delivery == S.ALL_ORDERS or o[7] is (delivery == S.LATE)]
+        bought = Counter(o[5] for o in view if o[5])
+        figures = [sum(o[6] for o in view), len(view), len(bought), float(sum(o[6] for o in view)) / len(view)] if view else [None] * 4
+        figures += [_mean([o[9] for o in view if o[9] is not None]), _mean([o[8] for o in view if o[8] is not None])]
+        figures += [_mean([n > 1 for n in bought.values()]), _mean([o[7] for o in scoped if o[7] is not None]) if view else None]
+        expected.append((region, year, delivery, not view, *figures))
+    assert_same_rows(S.cube_headlines(spark, S.tagged(frame)).collect(), expected, [*S.K, "is_empty", *S.CUBE_MEASURES])
+
+
+def test_customers_are_not_shuffled_once_per_cell(spark):
+    frame = spark.createDataFrame(FRAME, FRAME_SCHEMA.format(is_late="boolean"))
+    plan = S.slice_kpis(S.tagged(frame))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "customer_unique_id" in line]
+    assert shuffles and not any("year_filter" in line or "delivery_filter" in line for line in shuffles)
