saved_slice_lookup: join orders to lines and payments once, not per cell

Symptom: On 8 MB of tables, saved_slice_lookup wrote 48 MB and read 56 MB of shuffle, at 1,275 JVM CPU seconds a GB.
Evidence: Each order was copied into up to eight cells before it met its lines and payments; on 84 MB of tables that shuffled 2.5 million rows for 320,000 orders.
Fix: Join each order once, sum by region, year and lateness, and spread these sums over the cells. Both payment tables read the same join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1857 -> 767 s, shuffle 5.95 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.46 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 773 -> 773 MB; at 6 GB of input CPU 8559 -> 2245 s, shuffle 33.94 -> 25.87 GB, spill 4.73 -> 0.00 GB, read 10.35 -> 8.74 GB, longest task 97 -> 11 s, peak JVM execution memory of a task 1040 -> 773 MB; with hot keys, at 1 GB of input CPU 1825 -> 786 s, shuffle 5.82 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.46 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 773 -> 773 MB.

@@ -20,7 +20,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import delivery as D
 from orderlens.functions.regions import REGIONS
 from orderlens.plans.commerce import valid_payments
 
@@ -334,13 +333,10 @@ def slice_trend(t: Tagged, start: str = MONTH_RANGE[0], end: str = MONTH_RANGE[1
 
 def slice_top_categories(t: Tagged, items: DataFrame, k: int = 8) -> DataFrame:
     lines = items.select("order_id", "price", "category_english")
-    revenue = (
-        t.in_view(t.orders)
-        .select(*K, "order_id")
-        .join(lines, "order_id", "inner")
-        .groupBy(*K, "category_english")
-        .agg(F.sum("price").cast("decimal(28,2)").alias("revenue"))
-    )
+    sold = t.orders.select("order_id", *CELL).join(lines, "order_id", "inner")
+    if t.region is None:
+        sold = sold.groupBy(*CELL, "category_english").agg(F.sum("price").alias("price"))
+    revenue = t.in_view(sold).groupBy(*K, "category_english").agg(F.sum("price").cast("decimal(28,2)").alias("revenue"))
     ranked = _rank_within(revenue, K, [F.col("revenue").desc(), F.col("category_english").asc()], k)
     return ranked.select(*K, "rank", "category_english", "revenue")
 
@@ -367,26 +363,28 @@ def slice_score_histogram(t: Tagged) -> DataFrame:
     return t.in_view(addends(rated, t.region, "stars")).groupBy(*K, "stars").agg(F.sum("orders").alias("orders"))
 
 
-def slice_payment_mix(t: Tagged, payments: DataFrame) -> DataFrame:
+def _paid(t: Tagged, payments: DataFrame) -> DataFrame:
+    """Payment records of the orders, with ``records`` to add up per slice and payment type."""
     pays = valid_payments(payments).select("order_id", "payment_type")
-    return (
-        t.in_view(t.orders)
-        .select(*K, "order_id")
-        .join(pays, "order_id", "inner")
-        .groupBy(*K, "payment_type")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    paid = t.orders.select("order_id", *CELL).join(pays, "order_id", "inner")
+    if t.region is None:
+        return paid.groupBy(*CELL, "payment_type").agg(F.count(F.lit(1)).alias("records"))
+    return paid.withColumn("records", F.lit(1).cast("long"))
+
+
+def slice_payment_mix(t: Tagged, payments: DataFrame) -> DataFrame:
+    return t.in_view(_paid(t, payments)).groupBy(*K, "payment_type").agg(F.sum("records").alias("records"))
 
 
 def slice_payment_late_rate(t: Tagged, payments: DataFrame) -> DataFrame:
-    pays = valid_payments(payments).select("order_id", "payment_type")
+    # Not filtered by lateness before the sums, so that the join is the one of slice_payment_mix.
+    late = F.when(F.col("is_late"), F.col("records")).when(~F.col("is_late"), 0)
+    delivered = F.when(F.col("is_late").isNotNull(), F.col("records"))
     rates = (
-        t.in_scope(t.orders)
-        .where(F.col("is_late").isNotNull())
-        .select(*R, "order_id", "is_late")
-        .join(pays, "order_id", "inner")
+        t.in_scope(_paid(t, payments))
         .groupBy(*R, "payment_type")
-        .agg(F.count(F.lit(1)).alias("records"), D.rate(F.col("is_late")).alias("late_rate"))
+        .agg(F.sum(delivered).alias("records"), _mean(late, delivered).alias("late_rate"))
+        .where(F.col("records").isNotNull())
     )
     return t.per_slice(rates).select(*K, "payment_type", "records", "late_rate")
 

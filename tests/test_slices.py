@@ -10,7 +10,8 @@ from orderlens.plans import slices as S
 from orderlens.plans.commerce import build_commerce_frame
 from orderlens.plans.dashboard import slice_tables
 from orderlens.plans.slice_reference import TABLES, slice_sql
-from orderlens.sources.saved import FRAME_SCHEMA, load_saved_commerce
+from orderlens.sources.saved import FRAME_SCHEMA, ITEMS_SCHEMA, load_saved_commerce
+from orderlens.sources.tables import SCHEMAS
 
 from helpers import assert_same_rows, duckdb_rows
 
@@ -76,3 +77,21 @@ def test_customers_are_not_shuffled_once_per_cell(spark):
     plan = S.slice_kpis(S.tagged(frame))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "customer_unique_id" in line]
     assert shuffles and not any("year_filter" in line or "delivery_filter" in line for line in shuffles)
+
+
+def test_orders_meet_lines_and_payments_once(spark):
+    """The cube joins each order once, not once for every slice it counts in."""
+    frame = spark.createDataFrame(FRAME, FRAME_SCHEMA.format(is_late="boolean"))
+    items = spark.createDataFrame([("o1", 1, "p", "s", Decimal("10.00"), None, "toys"), ("o4", 1, "p", "s", Decimal("3.00"), None, "books")], ITEMS_SCHEMA)
+    paid = [("o1", 1, "card", 1, Decimal("6.00")), ("o1", 2, "card", 1, Decimal("4.00")), ("o4", 1, None, 1, Decimal("3.00")), ("o4", 2, "voucher", 1, Decimal("1.00"))]
+    payments = spark.createDataFrame(paid, SCHEMAS["order_payments"])
+    t = S.tagged(frame)
+    tables = [S.slice_top_categories(t, items), S.slice_payment_mix(t, payments), S.slice_payment_late_rate(t, payments)]
+    for table in tables:
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        join = plan[plan.index("Join Inner, (order_id") :]
+        assert "Generate" not in join
+    categories, mix, late = [[tuple(r) for r in table.where("region_filter = 'All regions' AND year_filter = 'All years' AND delivery_filter = 'All orders'").collect()] for table in tables]
+    assert [r[3:] for r in categories] == [(1, "toys", Decimal("10.00")), (2, "books", Decimal("3.00"))]
+    assert sorted(r[3:] for r in mix) == [("card", 2), ("voucher", 1)]
+    assert [r[3:] for r in late] == [("card", 2, 0.0)]
